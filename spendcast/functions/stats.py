@@ -13,31 +13,35 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     """Exact quantiles by linear interpolation at position 1 + p (n - 1).
 
     The values are first counted per distinct value, so a group's work grows
-    with its number of distinct values rather than its rows; the running
-    counts then give each order statistic without sorting the raw rows.
-    Returns one row per group with ``n`` and one column ``{prefix}{i}`` per
-    probability, in the order given.
+    with its number of distinct values rather than its rows. Running counts
+    give each distinct value its rank interval; the order statistics needed
+    by the probabilities are then picked out of those intervals. Returns one
+    row per group with ``n`` and one column ``{prefix}{i}`` per probability,
+    in the order given.
     """
     by = list(by)
+    probs = [float(p) for p in probs]
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
     w_cum = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*by)
-    ranked = (counts.withColumn("_hi", F.sum("_c").over(w_cum))
-              .withColumn("_n", F.sum("_c").over(w_all)))
-    aggs = [F.max("_n").alias("n")]
-    for i, p in enumerate(probs):
-        h = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
-        k_lo, k_hi = F.floor(h), F.ceil(h)
-        aggs.append(F.min(F.when(F.col("_hi") >= k_lo, F.col(value))).alias(f"_lo{i}"))
-        aggs.append(F.min(F.when(F.col("_hi") >= k_hi, F.col(value))).alias(f"_up{i}"))
-        aggs.append(F.max(h - k_lo).alias(f"_fr{i}"))
-    out = ranked.groupBy(*by).agg(*aggs)
-    cols = [*by, "n"]
-    for i in range(len(probs)):
-        lo = F.col(f"_lo{i}").cast("double")
-        up = F.col(f"_up{i}").cast("double")
-        cols.append((lo + F.col(f"_fr{i}") * (up - lo)).alias(f"{prefix}{i}"))
+    ranked = counts.withColumn("_hi", F.sum("_c").over(w_cum))
+    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("n"))
+    # the ranks each group needs: two per probability, one row per group
+    pos = [F.lit(1.0) + F.lit(p) * (F.col("n") - 1) for p in probs]
+    targets = sizes.withColumn("_t", F.array_distinct(F.array(
+        *[F.floor(h) for h in pos], *[F.ceil(h) for h in pos])))
+    # one row per group; without groups it is a one-row scalar
+    joined = ranked.join(targets, by) if by else ranked.crossJoin(F.broadcast(targets))
+    hits = (joined.withColumn("_k", F.explode(F.filter(
+                "_t", lambda k: (k <= F.col("_hi")) & (k > F.col("_hi") - F.col("_c")))))
+            .select(*by, "_k", F.col(value).cast("double").alias("_v")))
+    at = hits.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias("_m"))
+    out = sizes.join(at, by) if by else sizes.crossJoin(at)
+    cols = [*by, F.col("n").cast("bigint").alias("n")]
+    for i, h in enumerate(pos):
+        lo = F.element_at("_m", F.floor(h))
+        up = F.element_at("_m", F.ceil(h))
+        cols.append((lo + (h - F.floor(h)) * (up - lo)).alias(f"{prefix}{i}"))
     return out.select(*cols)
 
 
