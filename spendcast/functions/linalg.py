@@ -16,9 +16,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDE = 24  # designs wider than this use per-partition NumPy products
-
-
 @dataclass
 class Gram:
     xtx: np.ndarray  # p x p, X'WX
@@ -34,54 +31,23 @@ def _as_col(c) -> Column:
 
 def gram(df: DataFrame, cols: Sequence, y=None, weight=None) -> Gram:
     """X'WX, X'Wy and y'Wy over the rows of ``df``; X holds ``cols`` as given
-    (add ``F.lit(1.0)`` for an intercept). Rows with a null anywhere are skipped."""
+    (add ``F.lit(1.0)`` for an intercept). Rows with a null anywhere are skipped.
+
+    The design columns are projected once and multiplied per Arrow batch with
+    NumPy; one small vector per partition reaches the driver.
+    """
     xs = [_as_col(c).cast("double") for c in cols]
     yc = _as_col(y).cast("double") if y is not None else F.lit(0.0)
     wc = _as_col(weight).cast("double") if weight is not None else F.lit(1.0)
     p = len(xs)
-    frame = df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)],
+    names = [f"x{i}" for i in range(p)]
+    frame = df.select(*[x.alias(n) for x, n in zip(xs, names)],
                       yc.alias("y"), wc.alias("w")).na.drop()
-    if p + 1 <= WIDE:
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"),
-                F.sum(F.col("w") * F.col("y") * F.col("y")).alias("yy")]
-        for i in range(p):
-            aggs.append(F.sum(F.col("w") * F.col(f"x{i}") * F.col("y")).alias(f"xy{i}"))
-            for j in range(i, p):
-                aggs.append(F.sum(F.col("w") * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"g{i}_{j}"))
-        r = frame.agg(*aggs).first().asDict()
-        g = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                g[i, j] = g[j, i] = r[f"g{i}_{j}"] or 0.0
-        xty = np.array([r[f"xy{i}"] or 0.0 for i in range(p)])
-        return Gram(g, xty, r["yy"] or 0.0, int(r["n"]), r["sw"] or 0.0)
-    return _wide_gram(frame, p)
-
-
-def _wide_gram(frame: DataFrame, p: int) -> Gram:
-    size = p * p + p + 3
 
-    def partial(batches):
-        acc = np.zeros(size)
-        for pdf in batches:
-            x = pdf[[f"x{i}" for i in range(p)]].to_numpy(dtype=float)
-            y = pdf["y"].to_numpy(dtype=float)
-            w = pdf["w"].to_numpy(dtype=float)
-            xw = x * w[:, None]
-            acc[:p * p] += (xw.T @ x).ravel()
-            acc[p * p:p * p + p] += xw.T @ y
-            acc[-3] += float(np.dot(w * y, y))
-            acc[-2] += len(y)
-            acc[-1] += float(w.sum())
-        yield pd.DataFrame({"i": np.arange(size), "v": acc})
-
-    sums = (frame.mapInPandas(partial, "i INT, v DOUBLE")
-            .groupBy("i").agg(F.sum("v").alias("v")).collect())
-    acc = np.zeros(size)
-    for r in sums:
-        acc[r.i] = r.v
-    return Gram(acc[:p * p].reshape(p, p), acc[p * p:p * p + p], acc[-3], int(round(acc[-2])),
-                acc[-1])
+    def fn(pdf):
+        return weighted_gram_np(pdf[names].to_numpy(float), pdf["y"].to_numpy(float),
+                                pdf["w"].to_numpy(float))
+    return unpack_gram(batch_sums(frame, fn, p * p + p + 3), p)
 
 
 def batch_sums(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray], size: int) -> np.ndarray:
