@@ -31,10 +31,15 @@ def _as_col(c) -> Column:
 
 def gram(df: DataFrame, cols: Sequence, y=None, weight=None) -> Gram:
     """X'WX, X'Wy and y'Wy over the rows of ``df``; X holds ``cols`` as given
-    (add ``F.lit(1.0)`` for an intercept). Rows with a null anywhere are skipped.
+    (add ``F.lit(1.0)`` for an intercept). Rows with a null or NaN anywhere
+    are skipped.
 
     The design columns are projected once and multiplied per Arrow batch with
-    NumPy; one small vector per partition reaches the driver.
+    NumPy; one small vector per partition reaches the driver. Incomplete rows
+    are dropped inside the batch function rather than by a filter over the
+    projection: a filter above many aliased expressions that share
+    sub-expressions makes the optimizer's constraint inference grow
+    exponentially with the number of design columns.
     """
     xs = [_as_col(c).cast("double") for c in cols]
     yc = _as_col(y).cast("double") if y is not None else F.lit(0.0)
@@ -42,11 +47,12 @@ def gram(df: DataFrame, cols: Sequence, y=None, weight=None) -> Gram:
     p = len(xs)
     names = [f"x{i}" for i in range(p)]
     frame = df.select(*[x.alias(n) for x, n in zip(xs, names)],
-                      yc.alias("y"), wc.alias("w")).na.drop()
+                      yc.alias("y"), wc.alias("w"))
 
     def fn(pdf):
-        return weighted_gram_np(pdf[names].to_numpy(float), pdf["y"].to_numpy(float),
-                                pdf["w"].to_numpy(float))
+        x, y, w = pdf[names].to_numpy(float), pdf["y"].to_numpy(float), pdf["w"].to_numpy(float)
+        complete = ~(np.isnan(x).any(axis=1) | np.isnan(y) | np.isnan(w))
+        return weighted_gram_np(x[complete], y[complete], w[complete])
     return unpack_gram(batch_sums(frame, fn, p * p + p + 3), p)
 
 

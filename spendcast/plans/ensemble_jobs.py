@@ -39,7 +39,10 @@ def results_dir(spark: SparkSession, data_dir: str) -> str:
 
 def _long_fits(fits: DataFrame) -> DataFrame:
     """(model, contact_id, actual, fit) for each member and the blend."""
-    pairs = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("fit")) for m in MODELS])
+    # the blend's own prediction is the ``fit`` column of the scored rows
+    pairs = F.array(*[F.struct(F.lit(m).alias("model"),
+                               F.col("fit" if m == "blend" else m).cast("double").alias("fit"))
+                      for m in MODELS])
     return (fits.select(KEY, "actual", F.explode(pairs).alias("p"))
             .select("p.model", KEY, "actual", "p.fit"))
 
