@@ -14,6 +14,7 @@ from ..operators import regression as reg
 from ..operators import sampling, serving
 from ..operators.ensemble import MEMBERS, EnsembleModel, blend, fit_ensemble, optimal_weights, residual_products
 from ..operators.evaluation import error_metrics
+from ..operators.fracpoly import fit_fracpoly
 from ..operators.knn import knn_predict
 from ..operators.splines import fit_splines
 from ..session import shared_dir, work_dir
@@ -233,6 +234,24 @@ def spline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(KEY, fit.predict().alias("fit"))
 
 
+def fractional_polynomials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen fractional-polynomial terms of next-year spend on the four
+    scaled features: one row per term with its power, whether it is the
+    repeated-power term x^p ln x, the shift that made the feature positive,
+    and its coefficient (null when aliased). The intercept comes first."""
+    _, train, _ = scaled_years(spark, data_dir)
+    fit = fit_fracpoly(train.checkpoint(), FOUR, LABEL)
+    beta = iter(None if b != b else float(b) for b in fit.beta)
+    rows = [("(intercept)", 0, None, False, 0.0, next(beta))]
+    for f in fit.features:
+        ps = fit.powers[f]
+        for i, p in enumerate(ps):
+            rows.append((f, i + 1, float(p), i == 1 and ps[1] == ps[0], float(fit.shifts[f]),
+                         next(beta)))
+    return spark.createDataFrame(rows, "feature STRING, term INT, power DOUBLE, "
+                                       "times_log BOOLEAN, shift DOUBLE, coefficient DOUBLE")
+
+
 STAND_IN_WEIGHTS = (1.0, 0.5, 0.75, 0.5)
 
 
