@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import shared_dir, work_dir
 
 #: What separates words: the ASCII white-space characters.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -16,6 +16,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def bound(value: str, name: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` as ``name``, computed once and not for each element of a lambda."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def text_key(text: Column, *more: Column) -> Column:
     """A 128-bit content key, so that rows are told apart by what they hold."""
     return F.struct(F.xxhash64(F.lit(1), text, *more).alias("a"),
@@ -32,6 +37,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read back; smaller than a checkpoint."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slots(keys: DataFrame, column: str, bits: int = 18) -> DataFrame:
     """The distinct low ``bits`` of a hash column, for a broadcast prefilter.
 

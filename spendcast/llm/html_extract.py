@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import saved
 from .url_filter import url_parts
 
 TOKEN = re.compile(
@@ -142,12 +143,10 @@ def main_text(page: list, path: str | None) -> str:
     return " ".join(text for paths, skipped, _, text in page if not skipped and (path is None or path in paths))
 
 
-@F.pandas_udf("path string, score double")
 def vote(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([best_container(blocks(x or "")) for x in html], columns=["path", "score"])
 
 
-@F.pandas_udf("string")
 def read_with(html: pd.Series, path: pd.Series) -> pd.Series:
     return pd.Series([main_text(blocks(x or ""), p) for x, p in zip(html, path)], dtype=object)
 
@@ -155,7 +154,8 @@ def read_with(html: pd.Series, path: pd.Series) -> pd.Series:
 def host_paths(pages: DataFrame) -> DataFrame:
     """The winning container path of each host: most votes, then highest score."""
     host, _ = url_parts(F.col("url"))
-    return (pages.select(host.alias("host"), vote("html").alias("v")).where("v.path IS NOT NULL")
+    votes = F.pandas_udf(vote, "path string, score double")
+    return (pages.select(host.alias("host"), votes("html").alias("v")).where("v.path IS NOT NULL")
             .groupBy("host", "v.path").agg(F.count("*").alias("votes"), F.sum("v.score").alias("score"))
             .groupBy("host").agg(F.max_by("path", F.struct("votes", "score", "path")).alias("path")))
 
@@ -169,8 +169,6 @@ def extract(pages: DataFrame, most_hosts_to_broadcast: int = 100_000) -> DataFra
     replaced. The table of winning paths is sent to all executors if it has
     few hosts, else joined by host.
     """
-    from .common import saved
-
     paths = saved(host_paths(pages))
     if paths.count() <= most_hosts_to_broadcast:
         paths = F.broadcast(paths)
@@ -178,4 +176,4 @@ def extract(pages: DataFrame, most_hosts_to_broadcast: int = 100_000) -> DataFra
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in given)).alias("page"),
                         url_parts(F.col("url"))[0].alias("host"))
     return (rows.join(paths, "host", "left")
-            .select("page.*", read_with("page.html", "path").alias("text")))
+            .select("page.*", F.pandas_udf(read_with, "string")("page.html", "path").alias("text")))

@@ -98,7 +98,8 @@ def measured(docs: DataFrame) -> DataFrame:
             .withColumn("windows", F.expr(WINDOWS))
             .withColumn("repeated", F.expr(REPEATED))
             .withColumn("n_repeat_words", F.expr(COVERED))
-            .select("doc", "text", *MEASURES))
+            # as a generated row: a filter on the verdict would else have every measure computed again
+            .select("doc", "text", F.inline(F.array(F.struct(*MEASURES)))))
 
 
 def fit_cascade(docs: DataFrame, sample_rows: int = 2000,
