@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,19 +26,16 @@ def build_session(app: str = "spendcast", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    The folder must be reachable by every executor; it is used to cut long
-    lineages and to hold intermediate tables that must survive lost executors.
+    It is used to cut long lineages and to hold intermediate tables that must
+    survive lost executors. A session without the setting uses a folder in its
+    warehouse, which all executors reach as well.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
-        # a single-machine session may keep its work next to itself
-        path = tempfile.mkdtemp(prefix="spendcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
