@@ -108,9 +108,13 @@ def leaf_links(points: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarr
     gives one link a point, not one a pair.
     """
     if len(points) <= LEAF:
-        a, b = np.nonzero(np.triu(np.bitwise_count(points[:, None] ^ points) <= bits, 1))
-        if len(a) <= 2 * len(points):
-            return [(points[a], points[b])]
+        close = np.bitwise_count(points[:, None] ^ points) <= bits
+        n = np.count_nonzero(close)
+        if n == len(points):  # each is close to itself only
+            return []
+        if n <= 5 * len(points):
+            a, b = np.nonzero(close)
+            return [(points[a[a < b]], points[b[a < b]])]
     out, rest, todo = [], points, []
     while len(rest) or todo:
         if not todo:
