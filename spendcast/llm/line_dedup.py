@@ -55,10 +55,13 @@ def similar(pairs: DataFrame, lines: DataFrame, characters: int, least: float) -
     wanted = saved(pairs.select("id").union(pairs.select("lead")).distinct())
     texts = saved(lines.join(slots(wanted, "id", 20), slot(F.col("id"), 20) == F.col("slot"), "left_semi")
                   .join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
-    sets = texts.select("id", F.expr(f"array_distinct({SHINGLES.format(characters)})").alias("s"))
-    both = (pairs.join(sets, "id").join(sets.toDF("lead", "t"), "lead")
-            .withColumn("shared", F.size(F.array_intersect("s", "t"))))
-    return both.where(F.col("shared") >= least * (F.size("s") + F.size("t") - F.col("shared"))).select("id", "lead")
+    # the lines are shuffled, not their far larger sets
+    both = (pairs.join(texts, "id").join(texts.toDF("lead", "other"), "lead")
+            .withColumn("s", F.expr(f"array_distinct({SHINGLES.format(characters)})"))
+            .withColumn("t", F.expr(f"array_distinct({SHINGLES.format(characters).replace('(line', '(other')})"))
+            .select("id", "lead", F.size("s").alias("n"), F.size("t").alias("m"),
+                    F.size(F.array_intersect("s", "t")).alias("shared")))
+    return both.where(F.col("shared") >= least * (F.col("n") + F.col("m") - F.col("shared"))).select("id", "lead")
 
 
 def near_lines(lines: DataFrame, characters: int = 8, least: float = 0.8, smallest: int = 14, run: int = 3) -> DataFrame:
