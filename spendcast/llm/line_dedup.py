@@ -4,8 +4,8 @@ A line's signature is the smallest hashes of its character shingles. Every run o
 of them, in ascending order, is a band: an edit takes single hashes out of the
 order, and the runs beside it stay equal. Lines that share a band are compared
 with the band's first line by the exact Jaccard similarity of their shingles;
-those that differ from it are compared with the first of the rest, until none
-is left. Connected lines form a component, of which one line stays.
+those that differ from it meet again in bands of longer runs. Connected lines form a
+component, of which one line stays.
 """
 
 from __future__ import annotations
@@ -30,13 +30,18 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line")))
 
 
-def with_bands(lines: DataFrame, characters: int, smallest: int, run: int) -> DataFrame:
-    """Columns id and bands, an array with a hash of each run of the smallest shingle hashes."""
-    low = F.expr(f"array_distinct(slice(sort_array({SHINGLES.format(characters)}), 1, {smallest}))")
+def with_smallest(lines: DataFrame, characters: int, smallest: int) -> DataFrame:
+    """Columns id and h, the line's smallest distinct shingle hashes in ascending order."""
+    return lines.select("id", F.expr(
+        f"array_distinct(slice(sort_array({SHINGLES.format(characters)}), 1, {smallest}))").alias("h"))
+
+
+def bands(signatures: DataFrame, run: int) -> DataFrame:
+    """Columns band and id: a hash of each run of ``run`` hashes; fewer make one band."""
     parts = ", ".join(f"h[i + {k}]" for k in range(run))
-    return lines.select("id", low.alias("h")).select("id", F.expr(
+    return signatures.select("id", F.explode(F.expr(
         f"if(size(h) < {run}, array(xxhash64(h)),"
-        f" transform(sequence(0, size(h) - {run}), i -> xxhash64({parts})))").alias("bands"))
+        f" transform(sequence(0, size(h) - {run}), i -> xxhash64({parts})))")).alias("band"))
 
 
 def led(members: DataFrame) -> DataFrame:
@@ -66,14 +71,17 @@ def similar(pairs: DataFrame, lines: DataFrame, characters: int, least: float) -
 
 def near_lines(lines: DataFrame, characters: int = 8, least: float = 0.8, smallest: int = 14, run: int = 3) -> DataFrame:
     """Columns node and component for the ids of all lines that are near another one."""
-    bands = written(with_bands(lines, characters, smallest, run), "line-bands")
-    rest = led(bands.select("id", F.explode("bands").alias("band")))
-    links = []
+    signatures = written(with_smallest(lines, characters, smallest), "line-signatures")
+    rest, links = led(bands(signatures, run)), []
     while not rest.isEmpty():
         pairs = rest.select("id", "lead").distinct()
         links.append(saved(similar(pairs, lines, characters, least)))
-        # a line that isn't like its band's first one tries again with the others
-        rest = led(rest.join(links[-1], ["id", "lead"], "left_anti").select("band", "id"))
+        run *= 2
+        if run > smallest:
+            break
+        # lines unlike the first of a band, such as those that share a passage only, meet in longer runs
+        left = pairs.join(links[-1], ["id", "lead"], "left_anti").select("id").distinct()
+        rest = led(bands(signatures.join(left, "id", "left_semi").distinct(), run))
     edges = reduce(DataFrame.union, links) if links else rest.select("id", "lead")
     return connected_components(edges.toDF("a", "b"))
 
