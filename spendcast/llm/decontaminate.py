@@ -63,7 +63,8 @@ def find_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, shingle
     hashes = {k: F.expr(bound(in_words, "w", runs(k))) for k in lengths}
     there = slots(own, "x", 20)
     shared = reduce(DataFrame.union, (
-        told.select("doc", F.posexplode(h).alias("place", "x"))
+        # outer, as a plain one would compute the hashes twice more to see whether there are any
+        told.select("doc", F.posexplode_outer(h).alias("place", "x"))
         .join(there, slot(F.col("x"), 20) == F.col("slot"), "left_semi") for h in hashes.values()))
     hits = shared.join(own, "x")
     # a window of n shingles as similar as ``least`` shares this many with an item of n
@@ -86,6 +87,7 @@ def find_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, shingle
                .join(known.select("item_id", "g"), "item_id")
                .withColumn("start", F.greatest(F.lit(0), F.least("start", F.size("all") - F.size("g")))))
     windows = saved(windows.select("doc", "item_id", "start", F.expr("slice(all, start + 1, size(g))").alias("h")).distinct()
+                    .repartition(docs.sparkSession.sparkContext.defaultParallelism)
                     .withColumn("f", F.expr(SIMHASH)))
 
     n = most_bits + 1

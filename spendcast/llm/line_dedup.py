@@ -25,7 +25,7 @@ SHINGLES = """transform(array(encode(line, 'UTF-16BE')), w -> transform(
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Columns doc, place (from 0), line and id, a hash of the line; blank lines are left out."""
-    return (docs.select(F.col(f"`{key}`").alias("doc"), F.posexplode(F.split(F.col(f"`{text}`"), "\n"))
+    return (docs.select(F.col(f"`{key}`").alias("doc"), F.posexplode_outer(F.split(F.col(f"`{text}`"), "\n"))
                         .alias("place", "line"))
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line")))
 
@@ -39,7 +39,7 @@ def with_smallest(lines: DataFrame, characters: int, smallest: int) -> DataFrame
 def bands(signatures: DataFrame, run: int) -> DataFrame:
     """Columns band and id: a hash of each run of ``run`` hashes; fewer make one band."""
     parts = ", ".join(f"h[i + {k}]" for k in range(run))
-    return signatures.select("id", F.explode(F.expr(
+    return signatures.select("id", F.explode_outer(F.expr(
         f"if(size(h) < {run}, array(xxhash64(h)),"
         f" transform(sequence(0, size(h) - {run}), i -> xxhash64({parts})))")).alias("band"))
 
