@@ -5,11 +5,8 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.stats import exact_quantiles, keyed_uniform
 
@@ -77,11 +74,6 @@ def fit_weibull(df: DataFrame, x: str = "x") -> DataFrame:
         [row], "n BIGINT, shape DOUBLE, scale DOUBLE, loglik DOUBLE, aic DOUBLE, bic DOUBLE")
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_cdf(z: pd.Series) -> pd.Series:
-    return 0.5 * (1.0 + np.vectorize(math.erf)(z.to_numpy() / math.sqrt(2.0)))
-
-
 def fit_diagnostics(df: DataFrame, x: str = "x", probs=None) -> DataFrame:
     """Empirical against fitted quantiles and CDF values on a probability grid."""
     spark = df.sparkSession
@@ -100,13 +92,20 @@ def fit_diagnostics(df: DataFrame, x: str = "x", probs=None) -> DataFrame:
             F.struct(F.lit(dist).alias("dist"), F.lit(float(p)).alias("p"),
                      F.col(f"q{i}").alias("empirical_q")) for i, p in enumerate(probs)]))
             .alias("e")).select("e.*"))
-    emp = pieces[0].unionByName(pieces[1])
-    out = emp.join(grid, ["dist", "p"])
-    cdf = F.when(F.col("dist") == "normal",
-                 normal_cdf((F.col("empirical_q") - F.lit(norm.mean)) / F.lit(norm.sd))
-                 ).otherwise(F.when(F.col("empirical_q") <= 0, F.lit(0.0)).otherwise(
-                     1 - F.exp(-F.pow(F.col("empirical_q") / F.lit(s), F.lit(k)))))
-    return out.select("dist", "p", "empirical_q", "fitted_q", cdf.alias("fitted_cdf"))
+    # one row for each distribution and probability, whatever the data's size
+    normal = NormalDist(norm.mean, norm.sd)
+    rows = []
+    for r in pieces[0].unionByName(pieces[1]).join(grid, ["dist", "p"]).collect():
+        q = r.empirical_q
+        if q is None:
+            cdf = None
+        elif r.dist == "normal":
+            cdf = normal.cdf(q)
+        else:
+            cdf = -math.expm1(-(q / s) ** k) if q > 0 else 0.0
+        rows.append((r.dist, r.p, q, r.fitted_q, cdf))
+    return spark.createDataFrame(
+        rows, "dist STRING, p DOUBLE, empirical_q DOUBLE, fitted_q DOUBLE, fitted_cdf DOUBLE")
 
 
 def _shape_from_moments(n, m2, m3, m4):

@@ -8,6 +8,7 @@ expressions over the small coefficient and inverse matrices.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -187,14 +188,16 @@ class LogLinkFit:
 
 
 def fit_log_link(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 50,
-                 tol: float = 1e-9) -> LogLinkFit:
+                 tol: float = 1e-6) -> LogLinkFit:
     """Iteratively reweighted least squares for the Gaussian log-link GLM.
 
     The first step starts from mu = y (floored at a tenth of the mean y),
     with the intercept-only fit log(mean y) as the fallback that a worse
     step is halved towards. Each pass over the rows
     yields, at the current coefficients, the deviance and the weighted Gram
-    of the next step; a step that raises the deviance is halved.
+    of the next step; a step that raises the deviance is halved. These steps
+    close in slowly, so Newton steps take over near the optimum. The fit has
+    converged when one of them moves by less than ``tol`` standard errors.
     """
     features = list(features)
     x = design(features)
@@ -244,13 +247,38 @@ def fit_log_link(df: DataFrame, features: Sequence[str], label: str, max_iter: i
             new = (new + beta) / 2
             new_dev, new_g, new_xz, _ = step(new)
             halvings += 1
-        change = abs(new_dev - dev) / (abs(new_dev) + 0.1)
         if new_g is None:
             break
+        change = abs(new_dev - dev) / (abs(new_dev) + 0.1)
         beta, dev, g, xz = new, new_dev, new_g, new_xz
-        if change < tol:
+        if change < 1e-7:
+            break
+
+    def curvature(b):
+        def fn(pdf):
+            xm = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in cols])
+            mu = np.exp(xm @ b)
+            rest = pdf["_y"].to_numpy(float) - mu
+            return np.concatenate([(xm.T @ (xm * (mu * (mu - rest))[:, None])).ravel(), xm.T @ (mu * rest)])
+        v = batch_sums(data, fn, p * p + p)
+        return v[:-p].reshape(p, p), v[-p:]
+
+    keep, _ = pivoted_inverse(g, 1e-13)
+    for _ in range(10):
+        hess, slope = (v[np.ix_(*[keep] * v.ndim)] for v in curvature(beta))
+        scale = np.sqrt(np.abs(np.diag(hess)))
+        scaled = hess / np.outer(scale, scale)
+        if not np.isfinite(scaled).all() or np.linalg.eigvalsh(scaled)[0] <= 0:
+            break
+        move = np.linalg.solve(scaled, slope / scale) / scale
+        beta[keep] += move
+        it += 1
+        if math.sqrt(float(move @ hess @ move) * max(1, n - len(move))) <= tol * math.sqrt(dev):
             converged = True
             break
+    dev, g, _, _ = step(beta)
+    if not converged:
+        warnings.warn(f"the log-link fit has not converged after {it} steps", stacklevel=2)
     keep, inv = pivoted_inverse(g, 1e-13)
     phi = dev / (n - int(keep.sum()))
     data.unpersist()
@@ -280,7 +308,7 @@ def remove_influential(df: DataFrame, features: Sequence[str], label: str,
     p = int(glm.keep.sum())
     hw = glm.weighted_leverage()
     y = F.col(label).cast("double")
-    d = (y - glm.mu()) ** 2 * hw / (F.lit(p * glm.phi) * (1 - hw) ** 2)
+    d = F.try_divide((y - glm.mu()) ** 2 * hw, F.lit(p * glm.phi) * (1 - hw) ** 2)
     out = (df.select(key, ols.leverage().alias("h"), d.alias("d"))
            .withColumn("high_leverage", F.col("h") > max_leverage)
            .withColumn("high_influence", F.coalesce(F.col("d") > max_cooks, F.lit(False)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +28,24 @@ KEY = "contact_id"
 MODELS = MEMBERS + ["blend"]
 
 
+#: Raise it when the way a model is trained changes; older models are then trained anew.
+MODEL_VERSION = 2
+
+
+def data_tag(spark: SparkSession, data_dir: str) -> str:
+    """Names the order lines of ``data_dir`` by what they hold, whatever the folder or row order."""
+    mark = F.pmod(F.xxhash64("*"), F.lit(1 << 31))
+    row = spark.read.parquet(f"{data_dir.rstrip('/')}/purchases.parquet").agg(F.count("*"), F.sum(mark)).first()
+    return hashlib.md5(repr((MODEL_VERSION, *row)).encode()).hexdigest()[:16]
+
+
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where the model trained on ``data_dir`` is kept in the shared folder."""
-    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/spendcast/models/{tag}"
+    """Where the model trained on the order lines of ``data_dir`` is kept in the shared folder."""
+    return f"{shared_dir(spark)}/spendcast/models/{data_tag(spark, data_dir)}"
 
 
 def results_dir(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/spendcast/results/{tag}"
+    return f"{shared_dir(spark)}/spendcast/results/{data_tag(spark, data_dir)}"
 
 
 def _long_fits(fits: DataFrame) -> DataFrame:
@@ -101,8 +111,9 @@ def experiment_records(spark: SparkSession, data_dir: str, exp: Experiment) -> D
 def train_and_save(spark: SparkSession, data_dir: str) -> tuple[EnsembleModel, Experiment]:
     exp = run_experiment(spark, data_dir)
     path = model_dir(spark, data_dir)
-    exp.final_model.save(spark, path)
+    # the records first, as a saved model says that both are there
     results.write_records(experiment_records(spark, data_dir, exp), results_dir(spark, data_dir))
+    exp.final_model.save(spark, path)
     return EnsembleModel.load(spark, path), exp
 
 
@@ -111,7 +122,9 @@ def saved_model(spark: SparkSession, data_dir: str) -> EnsembleModel:
     path = model_dir(spark, data_dir)
     try:
         return EnsembleModel.load(spark, path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         model, _ = train_and_save(spark, data_dir)
         return model
 
