@@ -1,26 +1,29 @@
-"""Removal of repeated and nearly repeated lines, in DataFrame functions only.
-
-A line's signature is the smallest hashes of its character shingles. Every run of a few
-of them, in ascending order, is a band: an edit takes single hashes out of the
-order, and the runs beside it stay equal. Lines that share a band are compared
-with the band's first line by the exact Jaccard similarity of their shingles;
-those that differ from it meet again in bands of longer runs. Connected lines form a
-component, of which one line stays.
+"""Removal of repeated and nearly repeated lines.
+
+A line's MinHash signature is the smallest hashes of its character shingles. Every run of a
+few of them, in ascending order, is a band: an edit takes single hashes out of the
+order, and the runs beside it stay equal. In each band, the lines are compared with two of
+them by the exact Jaccard similarity of their shingles; those unlike both meet again in
+bands of longer runs. Connected lines form a component, of which one line stays.
+
+NumPy hashes the shingles of a whole batch of lines at once; Spark groups and joins.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import connected_components, saved, slot, slots, written
 
-#: Hashes of all runs of so many characters; a shorter line is one shingle. The line
-#: is bound once, as bytes of equal width, so that a run is found without counting from the start.
-SHINGLES = """transform(array(encode(line, 'UTF-16BE')), w -> transform(
-    sequence(1, greatest(1, octet_length(w) - 2 * {0} + 1), 2), i -> xxhash64(substring(w, i, 2 * {0}))))[0]"""
+#: Characters hashed at once, which bounds a task's memory; a longer line is hashed alone.
+BLOCK = 2_000_000
 
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -30,59 +33,143 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line")))
 
 
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of unsigned longs, so that their order is as good as random."""
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return h ^ (h >> np.uint64(29))
+
+
+def shingle_hashes(lines: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``characters`` in each line, and how many each line has; a shorter line has one."""
+    lines = [x.ljust(characters, "\0") for x in lines]
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    h = codes[:len(codes) - characters + 1]
+    for k in range(1, characters):
+        h = h * np.uint64(0x100000001B3) + codes[k:len(h) + k]
+    whole = np.ones(len(codes), bool)  # runs that end in their own line
+    for k in range(1, characters):
+        whole[np.cumsum(sizes) - k] = False
+    return mixed(h[whole[:len(h)]]), sizes - characters + 1
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different ones of ``values`` in ascending order."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
+def smallest_hashes(lines: list[str], characters: int, smallest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``smallest`` distinct shingle hashes of each line in ascending order, and how many each line has.
+
+    They have 44 bits, so that one number holds a line's place among up to a million and a hash, and sorts by both.
+    """
+    h, n = shingle_hashes(lines, characters)
+    h >>= np.uint64(20)
+    # hashes are evenly spread: below this limit are about three times as many as wanted
+    limit = (np.minimum(1.0, 3 * smallest / n) * 2**44).astype("u8")
+    below = h < np.repeat(limit, n)
+    h |= np.repeat(np.arange(len(n), dtype="u8") << np.uint64(44), n)
+    found = distinct(h[below])
+    counts = np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=len(n))
+    few = (counts < smallest) & (limit < 2**44)
+    if few.any():  # lines that repeat themselves; all of their hashes count
+        found = distinct(np.r_[found, h[np.repeat(few, n)]])
+        counts = np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=len(n))
+    rank = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return found[rank < smallest] & np.uint64(2**44 - 1), np.minimum(counts, smallest)
+
+
 def with_smallest(lines: DataFrame, characters: int, smallest: int) -> DataFrame:
     """Columns id and h, the line's smallest distinct shingle hashes in ascending order."""
-    return lines.select("id", F.expr(
-        f"array_distinct(slice(sort_array({SHINGLES.format(characters)}), 1, {smallest}))").alias("h"))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.cumsum(batch["size"].to_numpy()) // BLOCK
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a < b:
+                    h, n = smallest_hashes(batch["line"][a:b].to_pylist(), characters, smallest)
+                    ends = pa.array(np.r_[0, np.cumsum(n)].astype("i4"))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["id"][a:b], pa.ListArray.from_arrays(ends, pa.array(h.view("i8")))], ["id", "h"])
+
+    return lines.select("id", "line", F.length("line").alias("size")).mapInArrow(sign, "id long, h array<long>")
 
 
 def bands(signatures: DataFrame, run: int) -> DataFrame:
     """Columns band and id: a hash of each run of ``run`` hashes; fewer make one band."""
-    parts = ", ".join(f"h[i + {k}]" for k in range(run))
-    return signatures.select("id", F.explode_outer(F.expr(
-        f"if(size(h) < {run}, array(xxhash64(h)),"
-        f" transform(sequence(0, size(h) - {run}), i -> xxhash64({parts})))")).alias("band"))
-
-
-def led(members: DataFrame) -> DataFrame:
-    """``members`` (band, id) of the bands that different lines share, with the least id as ``lead``.
-
-    The bands are summed up before they are shuffled, and only the shared ones are looked up again.
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            h = batch["h"].flatten().to_numpy().view("u8")
+            n = batch["h"].value_lengths().to_numpy().astype(np.int64)
+            owner, first = np.repeat(np.arange(len(n)), n), np.repeat(np.cumsum(n) - n, n)
+            rank, size = np.arange(len(h)) - first, n[owner]
+            start = np.flatnonzero((rank == 0) | (rank + run <= size))
+            band = np.zeros(len(start), "u8")
+            for k in range(run):
+                inside = rank[start] + k < size[start]
+                band[inside] = mixed(band[inside] * np.uint64(31) + h[start[inside] + k] + np.uint64(k))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(band.view("i8")), batch["id"].take(pa.array(owner[start]))], ["band", "id"])
+
+    return signatures.mapInArrow(cut, "band long, id long")
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs (id, lead) of the different lines that share a band with the band's two leads.
+
+    The leads are the first and last line in an order of the band's own, so that lines which
+    share several bands meet under different leads. The bands are summed up before they
+    are shuffled, and only the shared ones are looked up again.
     """
-    shared = saved(members.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last"))
-                   .where("lead <> last").select("band", "lead"))
+    own = F.col("id").bitwiseXOR(F.col("band"))
+    shared = saved(members.groupBy("band").agg(F.min(own).alias("a"), F.max(own).alias("b")).where("a <> b")
+                   .select("band", F.expr("array(a ^ band, b ^ band)").alias("leads")))
     near = members.join(slots(shared, "band", 20), slot(F.col("band"), 20) == F.col("slot"), "left_semi")
-    return saved(near.join(shared, "band").where("id <> lead").distinct())
+    pairs = near.join(shared, "band").select("id", F.explode("leads").alias("lead")).where("id <> lead")
+    return saved(pairs.select(F.least("id", "lead").alias("id"), F.greatest("id", "lead").alias("lead")).distinct())
+
+
+@lru_cache(maxsize=64)
+def shingles(line: str, characters: int) -> frozenset[str]:
+    return frozenset(line[i:i + characters] for i in range(max(1, len(line) - characters + 1)))
 
 
 def similar(pairs: DataFrame, lines: DataFrame, characters: int, least: float) -> DataFrame:
     """The ``pairs`` (id, lead) whose shingle sets have a Jaccard similarity of ``least`` or more."""
+    @F.pandas_udf("boolean")
+    def alike(lines: pd.Series, others: pd.Series) -> pd.Series:
+        def one(a: str, b: str) -> bool:
+            s, t = shingles(a, characters), shingles(b, characters)
+            if min(len(s), len(t)) < least * max(len(s), len(t)):
+                return False
+            both = len(s & t)
+            return both >= least * (len(s) + len(t) - both)
+        return pd.Series([one(a, b) for a, b in zip(lines, others)], dtype=bool)
+
     wanted = saved(pairs.select("id").union(pairs.select("lead")).distinct())
     texts = saved(lines.join(slots(wanted, "id", 20), slot(F.col("id"), 20) == F.col("slot"), "left_semi")
                   .join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
     # the lines are shuffled, not their far larger sets
-    both = (pairs.join(texts, "id").join(texts.toDF("lead", "other"), "lead")
-            .withColumn("s", F.expr(f"array_distinct({SHINGLES.format(characters)})"))
-            .withColumn("t", F.expr(f"array_distinct({SHINGLES.format(characters).replace('(line', '(other')})"))
-            .select("id", "lead", F.size("s").alias("n"), F.size("t").alias("m"),
-                    F.size(F.array_intersect("s", "t")).alias("shared")))
-    return both.where(F.col("shared") >= least * (F.col("n") + F.col("m") - F.col("shared"))).select("id", "lead")
+    both = pairs.join(texts, "id").join(texts.toDF("lead", "other"), "lead")
+    return both.where(alike("line", "other")).select("id", "lead")
 
 
 def near_lines(lines: DataFrame, characters: int = 8, least: float = 0.8, smallest: int = 14, run: int = 3) -> DataFrame:
     """Columns node and component for the ids of all lines that are near another one."""
     signatures = written(with_smallest(lines, characters, smallest), "line-signatures")
-    rest, links = led(bands(signatures, run)), []
-    while not rest.isEmpty():
-        pairs = rest.select("id", "lead").distinct()
+    pairs, links = candidates(bands(signatures, run)), []
+    while not pairs.isEmpty():
         links.append(saved(similar(pairs, lines, characters, least)))
         run *= 2
         if run > smallest:
             break
-        # lines unlike the first of a band, such as those that share a passage only, meet in longer runs
-        left = pairs.join(links[-1], ["id", "lead"], "left_anti").select("id").distinct()
-        rest = led(bands(signatures.join(left, "id", "left_semi").distinct(), run))
-    edges = reduce(DataFrame.union, links) if links else rest.select("id", "lead")
+        # lines unlike the leads of a band, such as those that share a passage only, meet in longer runs
+        unlike = pairs.join(links[-1], ["id", "lead"], "left_anti")
+        left = unlike.select("id").union(unlike.select("lead")).distinct()
+        again = candidates(bands(signatures.join(left, "id", "left_semi").dropDuplicates(["id"]), run))
+        pairs = saved(again.join(pairs, ["id", "lead"], "left_anti"))
+    edges = reduce(DataFrame.union, links) if links else pairs
     return connected_components(edges.toDF("a", "b"))
 
 
