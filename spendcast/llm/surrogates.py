@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from .common import saved, text_key
 
-#: Kinds of entities with their patterns; where two overlap, the first kind wins.
+#: Kinds of entities with their patterns; where two overlap, the first kind wins. A group holds the
+#: value where a pattern takes in more, such as a secret's name and quotes.
 PATTERNS = {
     "email": r"[\w.+%-]{1,64}+@(?:[\w-]{1,63}\.)+[A-Za-z]{2,24}",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp|sk|pk)_[A-Za-z0-9_]{16,}\b",
-    "password": r"(?i:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=)|(?<=api_key=))[^\s,;&]{4,}",
+    "password": r"""(?i:password|passwd|secret|token|api_key)[\\"']*\s*[:=]+>?"""
+                r"""(?:\s*\\?(?:"([^"\n]{3,}[^"\n\\])\\?"|'([^'\n]{3,}[^'\n\\])\\?')"""
+                r"""|[^\S\n]*["']?([^\s,;&"'][^\s,;&]{2,}[^\s,;&"']))""",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"\b(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,5}){1,5}(?!\w)"
@@ -31,7 +34,7 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 #: What a text must hold for any of a kind to be in it.
-NEEDS = {"email": re.compile("@"), "key": re.compile("AKIA|ASIA|ghp_|sk_|pk_"), "password": re.compile("(?i)[dnty]=")}
+NEEDS = {"email": re.compile("@"), "key": re.compile("AKIA|ASIA|ghp_|sk_|pk_"), "password": re.compile(r"""(?i)[dnty][\\"']*\s*[:=]""")}
 DIGIT = re.compile(r"\d")
 FOUND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 
@@ -56,7 +59,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     digits = DIGIT.search(text)
     for kind, pattern in FOUND.items():
         if NEEDS[kind].search(text) if kind in NEEDS else digits:
-            out += [(m.start(), m.end(), kind, m[0]) for m in pattern.finditer(text)]
+            out += [(*m.span(m.lastindex or 0), kind, m[m.lastindex or 0]) for m in pattern.finditer(text)]
     for hint in HINT.finditer(text):
         m = PERSON.match(text, hint.start())
         if m and (m[1] or m[2]):
