@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import pandas as pd
@@ -46,15 +47,24 @@ GIVEN = {
     ("cyrillic", "m"): "Алексей Андрей Борис Виктор Дмитрий Иван Николай Сергей".split(),
 }
 KINDS_OF_NAMES = {name: kind for kind, names in GIVEN.items() for name in names}
+CAPITALISED = r"[^\W\d_a-zа-я][^\W\d_]+"
+NAME = re.compile(rf"\b{CAPITALISED}\b")
 PERSON = re.compile(r"\b(?:(Mr|Mrs|Ms|Herr|Frau|Mme|Señor|Señora)\.? )?"
-                    rf"(?:({'|'.join(KINDS_OF_NAMES)}) )?([^\W\d_a-zа-я][^\W\d_]+)\b")
+                    rf"(?:({'|'.join(KINDS_OF_NAMES)}) )?({CAPITALISED})\b")
 HINT = re.compile(rf"\b(?:Mr|Mrs|Ms|Herr|Frau|Mme|Señor|Señora|{'|'.join(KINDS_OF_NAMES)})\b")
+#: They follow a title or given name too, as in "Mr. and Mrs." of a headline, but name nobody elsewhere.
+NO_NAMES = set("""And Are As At But By Can Did Do For From Had Has He Her His How If In Is It My Not Of On Or Our She That
+    The They This To Was We Were What When Where Who Will With You Mr Mrs Ms Herr Frau Mme Señor Señora
+    Da De Del Della Den Der Des Di Die Das Du El Et La Las Le Les Los Und Van Von Он Она Они Это Не На Но""".split())
 SYLLABLES = {"latin": "ba del fo gar hin jo ker lan mor ne pol ris sa tom vel win".split(),
              "cyrillic": "ба вел гор дан жи кар лом мир не пол рис са тим фо хол яр".split()}
 
 
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of the personal data in a text, in order and without overlaps."""
+    """(start, end, kind, value) of the personal data in a text, in order and without overlaps.
+
+    A name is found by a title or known given name before it, and then wherever it stands in the text.
+    """
     text, out = text or "", []
     digits = DIGIT.search(text)
     for kind, pattern in FOUND.items():
@@ -68,10 +78,20 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
             out.append((*m.span(3), "surname", m[3]))
     order = {kind: i for i, kind in enumerate([*PATTERNS, "given", "surname"])}
     kept: list[tuple[int, int, str, str]] = []
+
+    def keep(one: tuple[int, int, str, str]) -> None:
+        i = bisect(kept, one)
+        if (i == 0 or kept[i - 1][1] <= one[0]) and (i == len(kept) or one[1] <= kept[i][0]):
+            kept.insert(i, one)
+
     for one in sorted(out, key=lambda x: (order[x[2]], x[0])):
-        if all(one[1] <= other[0] or other[1] <= one[0] for other in kept):
-            kept.append(one)
-    return sorted(kept)
+        keep(one)
+    # a person named once in full is often named by one word elsewhere
+    names = {value: kind for _, _, kind, value in reversed(kept) if kind in ("given", "surname") and value not in NO_NAMES}
+    for m in NAME.finditer(text) if names else ():
+        if m[0] in names:
+            keep((*m.span(), names[m[0]], m[0]))
+    return kept
 
 
 def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
