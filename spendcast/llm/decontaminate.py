@@ -76,9 +76,10 @@ def find_passages(docs: DataFrame, items: DataFrame, least: float = 0.8, shingle
                         F.array_sort(F.collect_set(F.col("place") - F.col("offset"))).alias("a"))
                    .where(F.col("hits") >= enough))
 
-    # the most similar window starts where a shared shingle puts it, or between two such places
+    # the most similar window starts where a shared shingle puts it, or between two such places; those of
+    # one window lie up to 2n - 2 apart, as when the item's last part comes first
     starts = F.expr("""array_distinct(flatten(transform(a, (x, i) ->
-        if(i > 0 AND x - get(a, i - 1) < n, sequence(get(a, i - 1) + 1, x), array(x)))))""")
+        if(i > 0 AND x - get(a, i - 1) < 2 * n, sequence(get(a, i - 1) + 1, x), array(x)))))""")
     near = likely.select(F.col("doc").alias("id"), "item_id", "k", F.explode(starts).alias("start"))
     found = told.join(slots(likely.select(F.xxhash64("doc").alias("d")), "d", 20),
                       slot(F.xxhash64("doc"), 20) == F.col("slot"), "left_semi")
