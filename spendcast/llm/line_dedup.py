@@ -3,8 +3,9 @@
 A line's MinHash signature is the smallest hashes of its character shingles. Every run of a
 few of them, in ascending order, is a band: an edit takes single hashes out of the
 order, and the runs beside it stay equal. In each band, the lines are compared with two of
-them by the exact Jaccard similarity of their shingles; those unlike both meet again in
-bands of longer runs. Connected lines form a component, of which one line stays.
+them by the exact Jaccard similarity of their shingles. Where a line is unlike these, as when
+many lines share a passage, the band's lines meet again by their rarest shingles, which loses
+no similar pair among them. Connected lines form a component, of which one line stays.
 
 NumPy hashes the shingles of a whole batch of lines at once; Spark groups and joins.
 """
@@ -12,7 +13,7 @@ NumPy hashes the shingles of a whole batch of lines at once; Spark groups and jo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -80,18 +81,22 @@ def smallest_hashes(lines: list[str], characters: int, smallest: int) -> tuple[n
     return found[rank < smallest] & np.uint64(2**44 - 1), np.minimum(counts, smallest)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, with a column size, in parts of about ``BLOCK`` characters."""
+    for batch in batches:
+        block = np.cumsum(batch["size"].to_numpy()) // BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def with_smallest(lines: DataFrame, characters: int, smallest: int) -> DataFrame:
     """Columns id and h, the line's smallest distinct shingle hashes in ascending order."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = np.cumsum(batch["size"].to_numpy()) // BLOCK
-            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a < b:
-                    h, n = smallest_hashes(batch["line"][a:b].to_pylist(), characters, smallest)
-                    ends = pa.array(np.r_[0, np.cumsum(n)].astype("i4"))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["id"][a:b], pa.ListArray.from_arrays(ends, pa.array(h.view("i8")))], ["id", "h"])
+        for part in parts(batches):
+            h, n = smallest_hashes(part["line"].to_pylist(), characters, smallest)
+            ends = pa.array(np.r_[0, np.cumsum(n)].astype("i4"))
+            yield pa.RecordBatch.from_arrays(
+                [part["id"], pa.ListArray.from_arrays(ends, pa.array(h.view("i8")))], ["id", "h"])
 
     return lines.select("id", "line", F.length("line").alias("size")).mapInArrow(sign, "id long, h array<long>")
 
@@ -147,30 +152,104 @@ def similar(pairs: DataFrame, lines: DataFrame, characters: int, least: float) -
             return both >= least * (len(s) + len(t) - both)
         return pd.Series([one(a, b) for a, b in zip(lines, others)], dtype=bool)
 
-    wanted = saved(pairs.select("id").union(pairs.select("lead")).distinct())
-    texts = saved(lines.join(slots(wanted, "id", 20), slot(F.col("id"), 20) == F.col("slot"), "left_semi")
-                  .join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
+    texts = texts_of(ends(pairs), lines)
     # the lines are shuffled, not their far larger sets
     both = pairs.join(texts, "id").join(texts.toDF("lead", "other"), "lead")
     return both.where(alike("line", "other")).select("id", "lead")
 
 
+def ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("id").union(pairs.select("lead")).distinct()
+
+
+def texts_of(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """Columns id and line, once for each of the ``ids``."""
+    ids = saved(ids)
+    return saved(lines.join(slots(ids, "id", 20), slot(F.col("id"), 20) == F.col("slot"), "left_semi")
+                 .join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
+
+
+def distinct_shingles(lines: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingle hashes of each line, and the places of their lines."""
+    h, n = shingle_hashes(lines, characters)
+    owner = np.repeat(np.arange(len(n)), n)
+    order = np.lexsort((h, owner))
+    h, owner = h[order], owner[order]
+    new = np.r_[True, (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])][:len(h)]
+    return h[new], owner[new]
+
+
+def rarest_shingles(texts: DataFrame, characters: int, least: float) -> DataFrame:
+    """Columns shingle, id, size and rest: each line's rarest shingles, so many that similar lines share one.
+
+    ``size`` counts the line's shingles, ``rest`` those from this one on, from rare to frequent.
+    Frequencies are counted by 20 bits of the hash; any order common to all lines loses nothing.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(1 << 20, np.int64)
+        for part in parts(batches):
+            h, _ = distinct_shingles(part["line"].to_pylist(), characters)
+            n += np.bincount((h >> np.uint64(44)).astype(np.int64), minlength=len(n))
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["bits", "n"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            h, owner = distinct_shingles(part["line"].to_pylist(), characters)
+            order = np.lexsort((h, known.value[(h >> np.uint64(44)).astype(np.int64)], owner))
+            size = np.bincount(owner, minlength=len(part))
+            rest = np.repeat(np.cumsum(size), size) - np.arange(len(h))
+            size = size[owner]
+            rare = rest >= least * size - 1e-6
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(h[order][rare].view("i8")), part["id"].take(pa.array(owner[rare])),
+                 pa.array(size[rare]), pa.array(rest[rare])], ["shingle", "id", "size", "rest"])
+
+    sized = texts.select("id", "line", F.length("line").alias("size"))
+    found = sized.mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << 20, np.int64)
+    frequency[found["bits"].to_numpy()] = found["n"].to_numpy()
+    known = texts.sparkSession.sparkContext.broadcast(frequency)
+    return sized.mapInArrow(cut, "shingle long, id long, size long, rest long")
+
+
+def rare_candidates(texts: DataFrame, near: DataFrame, characters: int, least: float) -> DataFrame:
+    """Pairs (id, lead) that hold all similar lines of ``texts`` which ``near`` (node, component) does not connect."""
+    own = rarest_shingles(texts, characters, least).join(near, F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", "size", "rest", F.coalesce("component", "id").alias("component"),
+        # the shorter line of a similar pair has the shared shingle among even fewer
+        (F.col("rest") >= 2 * least / (1 + least) * F.col("size") - 1e-6).alias("first"))
+    own = saved(own)
+    # lines of a shingle's largest component need no comparison with each other
+    largest = (own.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max("first").alias("first"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                       F.count("*").alias("components"), F.max("first").alias("any"))
+               .where("components > 1 AND any").select("shingle", "largest"))
+    own = saved(own.join(largest, "shingle").withColumn("other", F.col("component") != F.col("largest")).drop("largest"))
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.alias("a").join(b.alias("b"), F.expr(
+            f"a.shingle = b.shingle AND a.component <> b.component AND a.size <= b.size"
+            f" AND least(a.rest, b.rest) >= {least / (1 + least)} * (a.size + b.size) - 1e-6")).select(
+            F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("lead"))
+
+    return saved(meet(own.where("first AND other"), own).union(
+        meet(own.where("first AND NOT other"), own.where("other"))).distinct())
+
+
 def near_lines(lines: DataFrame, characters: int = 8, least: float = 0.8, smallest: int = 14, run: int = 3) -> DataFrame:
     """Columns node and component for the ids of all lines that are near another one."""
     signatures = written(with_smallest(lines, characters, smallest), "line-signatures")
-    pairs, links = candidates(bands(signatures, run)), []
-    while not pairs.isEmpty():
-        links.append(saved(similar(pairs, lines, characters, least)))
-        run *= 2
-        if run > smallest:
-            break
-        # lines unlike the leads of a band, such as those that share a passage only, meet in longer runs
-        unlike = pairs.join(links[-1], ["id", "lead"], "left_anti")
-        left = unlike.select("id").union(unlike.select("lead")).distinct()
-        again = candidates(bands(signatures.join(left, "id", "left_semi").dropDuplicates(["id"]), run))
-        pairs = saved(again.join(pairs, ["id", "lead"], "left_anti"))
-    edges = reduce(DataFrame.union, links) if links else pairs
-    return connected_components(edges.toDF("a", "b"))
+    pairs = candidates(bands(signatures, run))
+    links = saved(similar(pairs, lines, characters, least))
+    near = connected_components(links.toDF("a", "b"))
+    unlike = saved(ends(pairs.join(links, ["id", "lead"], "left_anti")))
+    if unlike.isEmpty():
+        return near
+    # a line like its lead may be like another one that is not
+    again = ends(pairs.join(unlike, "id", "left_semi").union(
+        pairs.join(unlike.toDF("lead"), "lead", "left_semi").select("id", "lead")))
+    found = similar(rare_candidates(texts_of(again, lines), near, characters, least), lines, characters, least)
+    return connected_components(near.toDF("a", "b").union(found.toDF("a", "b")))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", characters: int = 8,
