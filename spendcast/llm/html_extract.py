@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,28 +45,41 @@ MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "
          "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
          "pager", "pagination", "popup", "promo", "related", "respond", "search", "share", "sharing",
          "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Marks of texts beside the article that can be longer than it, or articles themselves.
+OTHERS = {"comment", "comments", "disqus", "related", "respond"}
+#: The words after these say what an element lacks or stands beside, as in "has-sidebar".
+BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|no)[_-]\S+")
 #: These mark furniture only outside an article, where they hold its headline.
 HEADERS = {"header", "masthead"}
 
 
+#: What is open outside all elements: tag, container paths, furniture, in an article, path, marked elements, first block.
+NOTHING = (None, (), False, False, "", (), 0)
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
     """The text blocks of a page in order: container paths from the outside in,
     whether it is furniture, characters in links, and the text."""
     out, stack, parts = [], [], []
     linked = 0
+    marked: list[bool] = []  # for each element with a furniture word, whether it is one of OTHERS
+    inside: list[tuple[int, ...]] = []  # the marked elements around each block
+    articles: list[tuple[int, int, str, tuple[int, ...]]] = []  # first block, end, tag and marked elements around
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            top = stack[-1] if stack else (None, (), False, False, "")
+            top = stack[-1] if stack else NOTHING
             out.append((top[1], top[2], linked, text))
+            inside.append(top[5])
         parts.clear()
         linked = 0
 
     def close(down_to: int) -> None:
         if any(x[0] not in INLINE for x in stack[down_to:]):
             flush()
+        articles.extend((x[6], len(out), x[0], x[5]) for x in stack[down_to:] if x[0] in ("article", "main") and not x[2])
         del stack[down_to:]
 
     at, links = 0, 0
@@ -109,21 +123,51 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
                     close(i)
                     break
             flush()
-        _, paths, skipped, article, path = stack[-1] if stack else (None, (), False, False, "")
+        _, paths, skipped, article, path, around, _ = stack[-1] if stack else NOTHING
         classes, marks = [], set()
         if token[3]:
             for name, *values in ATTRIBUTE.findall(token[3]):
                 value = "".join(values).lower()
                 if name.lower() == "class":
                     classes = sorted({re.sub(r"\d+", "", c) for c in value.split()} - {""})
-                marks.update(re.split(r"[\s_-]+", value))
+                marks.update(re.split(r"[\s_-]+", BESIDE.sub("", value)))
         article = article or tag in ("article", "main")
-        skipped = (skipped or tag in FURNITURE or bool(marks & MARKS) and tag not in ("body", "html", "article", "main")
-                   or not article and (tag in HEADERS or bool(marks & HEADERS)))
+        skipped = skipped or tag in FURNITURE or not article and (tag in HEADERS or bool(marks & HEADERS))
+        if marks & MARKS and tag not in ("body", "html", "article", "main"):
+            around = (*around, len(marked))
+            marked.append(bool(marks & OTHERS))
         path = f"{path}/{'.'.join([tag, *classes])}" if tag not in INLINE else path
-        stack.append((tag, (*paths, path) if tag in CONTAINERS else paths, skipped, article, path))
+        stack.append((tag, (*paths, path) if tag in CONTAINERS else paths, skipped, article, path, around, len(out)))
     flush()
-    return out
+    close(0)
+    if not marked:
+        return out
+    furniture = set(range(len(marked))) - wrappers(out, inside, articles, marked)
+    return [(paths, skipped or not furniture.isdisjoint(around), linked, text)
+            for (paths, skipped, linked, text), around in zip(out, inside)]
+
+
+def wrappers(page: list, inside: list, articles: list, marked: list[bool]) -> set[int]:
+    """The marked elements that hold the page's <main>, its longest <article> or most of its running text.
+
+    Readers' comments and related articles count only on a page that has nothing else.
+    """
+    size = [0 if skipped or 2 * linked > len(text) else len(text) for _, skipped, linked, text in page]
+    beside = [any(marked[i] for i in around) for around in inside]
+    if any(n and not b for n, b in zip(size, beside)):
+        size = [0 if b else n for n, b in zip(size, beside)]
+    upto = [0, *accumulate(size)]
+    held = defaultdict(int)
+    for n, around in zip(size, inside):
+        for i in around:
+            held[i] += n
+    found = {i for i, n in held.items() if 2 * n > upto[-1]}
+    for tag in ("article", "main"):
+        longest = max(((upto[end] - upto[start], -start, around) for start, end, name, around in articles if name == tag),
+                      default=(0, 0, ()))
+        if longest[0]:
+            found.update(longest[2])
+    return found
 
 
 def best_container(page: list) -> tuple[str | None, float]:

@@ -48,6 +48,16 @@ def test_main_text_of_odd_pages(spark):
     assert out[6].startswith("open")
 
 
+@pytest.mark.parametrize("wrapper, tag", [
+    ("content has-sidebar", "div"), ("no-comments", "div"), ("elementor-widget-container", "div"), ("widget", "article"),
+    ("page with_menu", "main")])
+def test_wrappers_with_furniture_words_keep_the_article(wrapper, tag):
+    text = "The article's text, which is long enough to be most of the page."
+    page = html_extract.blocks(f"""<body><div class="{wrapper}"><{tag}><p>{text}</p><div class="share">Share it</div></{tag}></div>
+        <div class="sidebar">Other things</div><div class="comments"><article>{'A reader says a lot. ' * 20}</article></div></body>""")
+    assert html_extract.main_text(page, html_extract.best_container(page)[0]) == text
+
+
 def test_archives_round_trip_in_chunks(spark):
     draw = np.random.default_rng(0)
     big = "".join(map(chr, draw.integers(32, 1000, 5000)))
