@@ -102,20 +102,24 @@ def with_smallest(lines: DataFrame, characters: int, smallest: int) -> DataFrame
 
 
 def bands(signatures: DataFrame, run: int) -> DataFrame:
-    """Columns band and id: a hash of each run of ``run`` hashes; fewer make one band."""
+    """Columns band and id: a hash of each run of ``run`` hashes; fewer make one band.
+
+    Lines of few hashes get shorter runs too, as one more hash can break all of their longer ones.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             h = batch["h"].flatten().to_numpy().view("u8")
             n = batch["h"].value_lengths().to_numpy().astype(np.int64)
             owner, first = np.repeat(np.arange(len(n)), n), np.repeat(np.cumsum(n) - n, n)
             rank, size = np.arange(len(h)) - first, n[owner]
-            start = np.flatnonzero((rank == 0) | (rank + run <= size))
-            band = np.zeros(len(start), "u8")
-            for k in range(run):
-                inside = rank[start] + k < size[start]
-                band[inside] = mixed(band[inside] * np.uint64(31) + h[start[inside] + k] + np.uint64(k))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(band.view("i8")), batch["id"].take(pa.array(owner[start]))], ["band", "id"])
+            for length, own in ((run, size > 0), (max(1, run - 1), (size > run) & (size < 2 * run))):
+                start = np.flatnonzero(own & ((rank == 0) | (rank + length <= size)))
+                band = np.zeros(len(start), "u8")
+                for k in range(length):
+                    inside = rank[start] + k < size[start]
+                    band[inside] = mixed(band[inside] * np.uint64(31) + h[start[inside] + k] + np.uint64(k))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(band.view("i8")), batch["id"].take(pa.array(owner[start]))], ["band", "id"])
 
     return signatures.mapInArrow(cut, "band long, id long")
 
