@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from . import (decontaminate, html_extract, line_dedup, packing, quality, records, simhash, surrogates,
-               url_filter, warc)
+from . import (byte_pairs, decontaminate, html_extract, infill, line_dedup, packing, phrases, quality, records,
+               simhash, surrogates, url_filter, warc)
 from .common import read_table
 
 #: Which hosts and sections to crawl: the longest fitting rule decides.
@@ -95,3 +95,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, and where."""
     return decontaminate.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def byte_pair_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-pair tokens: their number, and digests of the ids and of the bytes decoded from them."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most closely tied phrases of each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document cut in three at line ends for infilling: form, lengths, and digests before and after restoring."""
+    found = infill.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
