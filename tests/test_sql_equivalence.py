@@ -13,11 +13,13 @@ from pathlib import Path
 import pytest
 
 from frames import assert_same_rows, duck
-from spendcast.plans import analysis_jobs, delivery_jobs, ensemble_jobs, feature_jobs, regression_jobs, sales_jobs
+from spendcast.plans import (analysis_jobs, delivery_jobs, ensemble_jobs, feature_jobs, regression_jobs, sales_jobs,
+                             series_jobs)
 from spendcast.streaming import daily_sales
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "spendcast" / "plans" / "sql"
-JOB_MODULES = (daily_sales, delivery_jobs, sales_jobs, feature_jobs, analysis_jobs, regression_jobs, ensemble_jobs)
+JOB_MODULES = (daily_sales, delivery_jobs, sales_jobs, feature_jobs, analysis_jobs, regression_jobs, ensemble_jobs,
+               series_jobs)
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
