@@ -74,46 +74,22 @@ def residual_ss(df: DataFrame, fit: LinearFit, label: str) -> float:
     return float(df.agg(F.sum(e * e).alias("s")).first().s or 0.0)
 
 
-def t_cdf(t: float, dof: int) -> float:
-    """Student t CDF via the regularised incomplete beta function."""
-    x = dof / (dof + t * t)
-    ib = _betainc(dof / 2.0, 0.5, x)
-    return 1 - 0.5 * ib if t > 0 else 0.5 * ib
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(math.log(x) * a + math.log(1 - x) * b + lbeta)
-    if x < (a + 1) / (a + b + 2):
-        return front * _betacf(a, b, x) / a
-    return 1 - front * _betacf(b, a, 1 - x) / b
-
-
-def _betacf(a, b, x, iters=300, eps=1e-15):
-    qab, qap, qam = a + b, a + 1, a - 1
-    c, d = 1.0, 1 - qab * x / qap
-    d = 1 / (d if abs(d) > 1e-300 else 1e-300)
-    h = d
-    for m in range(1, iters):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = 1 / (d if abs(d) > 1e-300 else 1e-300)
-        c = 1 + aa / c if abs(1 + aa / c) > 1e-300 else 1e-300
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = 1 / (d if abs(d) > 1e-300 else 1e-300)
-        c = 1 + aa / c if abs(1 + aa / c) > 1e-300 else 1e-300
-        de = d * c
-        h *= de
-        if abs(de - 1) < eps:
-            break
-    return h
+def t_tail(t: float, dof: int) -> float:
+    """Probability that Student's t exceeds ``t >= 0``.
+
+    With t = sqrt(dof) tan(a), the density over the angle a is proportional to
+    cos(a) ** (dof - 1), which is integrated from the angle of ``t`` to where it has vanished.
+    """
+    start = math.atan(t / math.sqrt(dof))
+    log_scale = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(math.pi) / 2
+    fall = lambda a: (dof - 1) * (np.log(np.cos(a)) - math.log(math.cos(start)))
+    width = 1e-9
+    while start + width < math.pi / 2 and fall(start + width) > -45:
+        width *= 2
+    width = min(width, math.pi / 2 - start)
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+    area = width / 2 * float(weights @ np.exp(fall(start + width / 2 * (nodes + 1))))
+    return math.exp(log_scale + (dof - 1) * math.log(math.cos(start))) * area
 
 
 def coefficient_table(spark: SparkSession, df: DataFrame, features: Sequence[str],
@@ -132,7 +108,7 @@ def coefficient_table(spark: SparkSession, df: DataFrame, features: Sequence[str
         est, se = float(fit.beta[i]), float(se_k[k])
         k += 1
         t = est / se if se > 0 else None
-        p = 2 * (1 - t_cdf(abs(t), dof)) if t is not None and dof > 0 else None
+        p = 2 * t_tail(abs(t), dof) if t is not None and dof > 0 else None
         rows.append((term, est, se, t, p))
     return spark.createDataFrame(rows, "term STRING, estimate DOUBLE, se DOUBLE, t DOUBLE, p_value DOUBLE")
 
@@ -359,54 +335,86 @@ def box_cox_profile(spark: SparkSession, df: DataFrame, features: Sequence[str],
     return spark.createDataFrame(rows_out, "lambda DOUBLE, loglik DOUBLE, best BOOLEAN")
 
 
-def box_tidwell(df: DataFrame, features: Sequence[str], response: Column, tol: float = 1e-7,
-                max_iter: int = 100) -> tuple[dict[str, float], bool, int]:
-    """Powers p_j minimising the RSS of ``response`` on an intercept and x_j^p_j.
+def power_design(u: np.ndarray, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(u^p - 1) / p for each column, or ln u near p = 0, and its derivative by p.
 
-    Box-Tidwell steps: with the current powers, fit the response on x^p and
-    on x^p plus x^p ln x; the power moves by gamma / beta. Each step is one
-    Gram aggregate. Features are divided by their geometric mean first,
-    which leaves the optimal powers unchanged and keeps x^p moderate.
+    Beside an intercept it spans the same fits as u^p, and passes smoothly through ln u.
+    """
+    log = np.log(u)
+    flat = np.abs(powers) < 1e-4
+    p = np.where(flat, 1.0, powers)
+    grown = np.exp(np.where(flat, 0.0, powers) * log)
+    value = np.where(flat, log + powers * log ** 2 / 2, (grown - 1) / p)
+    slope = np.where(flat, log ** 2 / 2 + powers * log ** 3 / 3, (grown * log - value) / p)
+    return value, slope
+
+
+def box_tidwell(df: DataFrame, features: Sequence[str], response: Column, tol: float = 1e-5, max_iter: int = 60,
+                starts: int = 5, limit: float = 10.0) -> tuple[dict[str, float], bool, int]:
+    """Powers p_j with the least residual sum of squares of ``response`` on an intercept and x_j^p_j.
+
+    The sum can have several minima. All combinations of a few powers are tried in
+    one pass; the best ``starts`` then descend side by side, by damped Gauss-Newton
+    steps that are kept only if they lower the sum, one pass a step for all of them.
+    Returns the powers of the lowest end, and whether it came to rest within
+    +/- ``limit``. Features are divided by their geometric mean, which leaves the
+    best powers as they are. Rows with a feature of 0 or less are left out.
     """
     features = list(features)
-    pos = None
-    for c in features:
-        cond = F.col(c).cast("double") > 0
-        pos = cond if pos is None else pos & cond
-    rows = df.where(pos).select(*[F.col(c).cast("double").alias(c) for c in features],
-                                response.cast("double").alias("_z"))
-    gm = rows.agg(*[F.avg(F.log(c)).alias(c) for c in features]).first().asDict()
-    u = rows.select(*[(F.col(c) / F.lit(math.exp(gm[c]))).alias(c) for c in features],
-                    "_z").cache()
-    powers = {c: 1.0 for c in features}
     k = len(features)
-    size = (2 * k + 1) ** 2 + (2 * k + 1) + 3
-    converged, it = False, 0
-    for it in range(1, max_iter + 1):
-        pw = np.array([powers[c] for c in features])
-
-        def fn(pdf, pw=pw):
-            um = np.column_stack([pdf[c].to_numpy(float) for c in features])
-            w = um ** pw
-            xm = np.column_stack([np.ones(len(pdf)), w, w * np.log(um)])
-            zz = pdf["_z"].to_numpy(float)
-            return weighted_gram_np(xm, zz, np.ones(len(pdf)))
-        g = unpack_gram(batch_sums(u, fn, size), 2 * k + 1)
-        idx = list(range(k + 1))
-        keep0, inv0 = pivoted_inverse(g.xtx[np.ix_(idx, idx)])
-        beta = np.full(k + 1, np.nan)
-        beta[keep0] = inv0 @ g.xty[idx][keep0]
-        keep1, inv1 = pivoted_inverse(g.xtx)
-        full = np.full(2 * k + 1, np.nan)
-        full[keep1] = inv1 @ g.xty[keep1]
-        step = {}
-        for j, c in enumerate(features):
-            b, gam = beta[1 + j], full[1 + k + j]
-            step[c] = 0.0 if not (np.isfinite(b) and np.isfinite(gam)) or b == 0 else gam / b
-        for c in features:
-            powers[c] += max(min(step[c], 2.0), -2.0)
-        if max(abs(s) for s in step.values()) < tol:
-            converged = True
-            break
+    logs = df.select(*[F.when(F.col(c).cast("double") > 0, F.log(F.col(c).cast("double"))).alias(c) for c in features],
+                     response.cast("double").alias("_z")).na.drop()
+    means = logs.agg(*[F.avg(c).alias(c) for c in features]).first()
+    u = logs.select(*[F.exp(F.col(c) - F.lit(means[c])).alias(c) for c in features], "_z").cache()
+
+    def grams(candidates: np.ndarray, slopes: bool) -> list:
+        width = 1 + k * (1 + slopes)
+
+        def fn(pdf):
+            x, z = pdf[features].to_numpy(float), pdf["_z"].to_numpy(float)
+            parts = []
+            for powers in candidates:
+                columns = [np.ones((len(pdf), 1)), *power_design(x, powers)[:1 + slopes]]
+                parts.append(weighted_gram_np(np.column_stack(columns), z, np.ones(len(pdf))))
+            return np.concatenate(parts)
+
+        size = width * width + width + 3
+        return [unpack_gram(v, width) for v in batch_sums(u, fn, size * len(candidates)).reshape(-1, size)]
+
+    def fit(g) -> tuple[float, np.ndarray]:
+        keep, inverse = pivoted_inverse(g.xtx[:k + 1, :k + 1], 1e-12)
+        beta = np.zeros(k + 1)
+        beta[keep] = inverse @ g.xty[:k + 1][keep]
+        return g.yty - float(beta @ g.xty[:k + 1]), beta
+
+    def step(g, beta: np.ndarray, damping: float) -> np.ndarray:
+        """Towards the minimum of the sum as it looks from here, with the other coefficients refitted."""
+        keep, inverse = pivoted_inverse(g.xtx[:k + 1, :k + 1], 1e-12)
+        inside = np.flatnonzero(keep)
+        across = g.xtx[np.ix_(inside, range(k + 1, 2 * k + 1))]
+        left = g.xtx[k + 1:, k + 1:] - across.T @ inverse @ across
+        slope = beta[1:] * (g.xty[k + 1:] - across.T @ (inverse @ g.xty[inside]))
+        bend = left * np.outer(beta[1:], beta[1:])
+        scale = np.sqrt(np.clip(np.diag(bend), 1e-300, None))
+        return np.linalg.solve(bend / np.outer(scale, scale) + damping * np.eye(k), slope / scale) / scale
+
+    grid = np.array(np.meshgrid(*[[-0.5, 0.5, 1.5, 4.0]] * k)).reshape(k, -1).T
+    sums = [fit(g)[0] for g in grams(grid, slopes=False)]
+    at = grid[np.argsort(sums)[:starts]]
+    state = [(g, *fit(g)) for g in grams(at, slopes=True)]
+    damping, resting, passes = np.full(len(at), 1e-3), np.zeros(len(at), bool), 0
+    while passes < max_iter and not resting.all():
+        passes += 1
+        moves = np.array([step(g, beta, d) for (g, _, beta), d in zip(state, damping)])
+        trial = np.clip(at + np.clip(moves, -1, 1), -limit, limit)
+        for i, g in enumerate(grams(trial, slopes=True)):
+            rss, beta = fit(g)
+            small = np.abs(trial[i] - at[i]).max() < tol
+            if rss <= state[i][1] * (1 + 1e-13):
+                at[i], state[i], damping[i] = trial[i], (g, rss, beta), max(damping[i] / 10, 1e-12)
+            else:
+                damping[i] *= 10
+            resting[i] = small
     u.unpersist()
-    return powers, converged, it
+    best = int(np.argmin([rss for _, rss, _ in state]))
+    return (dict(zip(features, at[best].tolist())), bool(resting[best] and np.abs(at[best]).max() < limit), passes)

@@ -14,13 +14,13 @@ from ..operators import features as feat
 from ..operators import regression as reg
 from ..operators import sampling, serving
 from ..operators.ensemble import MEMBERS, EnsembleModel, blend, fit_ensemble, optimal_weights, residual_products
-from ..operators.evaluation import error_metrics
+from ..operators.evaluation import error_metrics, goodness_of_fit
 from ..operators.fracpoly import fit_fracpoly
 from ..operators.knn import knn_predict
 from ..operators.splines import fit_splines
 from ..session import shared_dir, work_dir
 from ..sources import results, store, tables
-from .common import kept, labelled_double, scaled_years
+from .common import kept, labelled_double, retained, scaled_years
 
 FOUR = feat.ENSEMBLE_FEATURES
 LABEL = feat.LABEL
@@ -29,7 +29,7 @@ MODELS = MEMBERS + ["blend"]
 
 
 #: Raise it when the way a model is trained changes; older models are then trained anew.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 
 def data_tag(spark: SparkSession, data_dir: str) -> str:
@@ -70,7 +70,6 @@ class Experiment:
     test_predictions: DataFrame   # model, contact_id, actual, fit
     holdout: DataFrame            # metrics per model on test rows
     final_model: EnsembleModel
-    final_fits: DataFrame         # in-sample fits on all kept rows
 
 
 def run_experiment(spark: SparkSession, data_dir: str) -> Experiment:
@@ -87,16 +86,18 @@ def run_experiment(spark: SparkSession, data_dir: str) -> Experiment:
                  .join(te.select(KEY, F.col(LABEL).alias("actual")), KEY))
     test_pred = _long_fits(test_fits).checkpoint()
     holdout = error_metrics(test_pred, ["model"])
-    fmodel, ffits = fit_ensemble(kept_rows, scaler, FOUR, LABEL)
+    fmodel, _ = fit_ensemble(kept_rows, scaler, FOUR, LABEL)
     return Experiment(scaler, train_all, nxt, infl, kept_rows, split, hmodel, test_pred,
-                      holdout, fmodel, ffits)
+                      holdout, fmodel)
 
 
 def cohort_metrics(spark: SparkSession, data_dir: str, exp: Experiment) -> DataFrame:
+    """In-sample error per cohort: the final model predicts the very rows that it was fitted on."""
     k = kept(spark, data_dir)
     tags = cohorts.cohort_tags(k, feat.customer_features(k, 2012), 2012)
-    fits = _long_fits(exp.final_fits).join(tags, KEY)
-    return (error_metrics(fits, ["model", "cohort"])
+    rows = exp.kept_rows
+    fits = exp.final_model.score_scaled(rows.drop(LABEL)).join(rows.select(KEY, F.col(LABEL).alias("actual")), KEY)
+    return (error_metrics(_long_fits(fits).join(tags, KEY), ["model", "cohort"])
             .select("model", "cohort", "n", F.lit(True).alias("in_sample"), "rmse", "diff",
                     "diff_perc"))
 
@@ -146,7 +147,8 @@ def cohort_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_dir(spark, "result_records")
+    """Adds this experiment's records to the shared table, in place of older ones of its models, and reads all of it."""
+    path = results_dir(spark, data_dir)
     results.write_records(experiment_records(spark, data_dir, run_experiment(spark, data_dir)), path)
     return results.read_records(spark, path)
 
@@ -157,15 +159,16 @@ def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the next year's customers before saving the model and after loading it in a new session."""
     exp = run_experiment(spark, data_dir)
-    model = exp.final_model
-    before = model.score_scaled(exp.scaled_next).select(KEY, F.col("fit").alias("fit_before"))
-    before = before.checkpoint()
     path = work_dir(spark, "model_roundtrip")
-    model.save(spark, path)
-    reloaded = EnsembleModel.load(spark, path)
-    after = reloaded.score_scaled(exp.scaled_next).select(KEY, F.col("fit").alias("fit_after"))
-    return before.join(after, KEY, "full")
+    store.write_table(exp.scaled_next, f"{path}/customers")
+    exp.final_model.save(spark, f"{path}/model")
+    before = exp.final_model.score_scaled(spark.read.parquet(f"{path}/customers"))
+    fresh = spark.newSession()
+    after = EnsembleModel.load(fresh, f"{path}/model").score_scaled(fresh.read.parquet(f"{path}/customers"))
+    store.write_table(after.select(KEY, F.col("fit").alias("fit_after")), f"{path}/scores")
+    return before.select(KEY, F.col("fit").alias("fit_before")).join(spark.read.parquet(f"{path}/scores"), KEY, "full")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +250,22 @@ def spline_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.select(KEY, fit.predict().alias("fit"))
 
 
+def model_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deviance, R-squared and AIC of the linear, the spline and the log-link model, each on the rows of its own job."""
+    _, train, _ = scaled_years(spark, data_dir)
+    train = train.checkpoint()
+    buyers = feat.as_double(retained(spark, data_dir), feat.FEATURES + [LABEL]).where(F.col(LABEL) > 0).checkpoint()
+    linear, spline = reg.fit_ols(train, FOUR, LABEL), fit_splines(train, FOUR, LABEL)
+    log_link = reg.fit_log_link(buyers, feat.FEATURES, LABEL)
+    out = None
+    for name, rows, fit, used in (("linear", train, linear.predict(), linear.keep), ("spline", train, spline.predict(), spline.keep),
+                                  ("log_link", buyers, log_link.mu(), log_link.keep)):
+        row = goodness_of_fit(rows.select(F.col(LABEL).alias("actual"), fit.alias("fit")), int(sum(used)))
+        row = row.select(F.lit(name).alias("model"), "*")
+        out = row if out is None else out.union(row)
+    return out
+
+
 def fractional_polynomials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen fractional-polynomial terms of next-year spend on the four
     scaled features: one row per term with its power, whether it is the

@@ -57,3 +57,30 @@ def test_a_model_of_other_lines_or_older_code_is_not_loaded(spark, data_root, tm
     assert ensemble_jobs.model_dir(spark, str(less)) != first
     monkeypatch.setattr(ensemble_jobs, "MODEL_VERSION", -1)
     assert ensemble_jobs.model_dir(spark, str(copy)) != first
+
+
+def test_t_tail_equals_known_quantiles():
+    # (degrees of freedom, t with 2.5% above it)
+    for dof, t in [(1, 12.7062047364), (2, 4.3026527297), (10, 2.2281388520), (100, 1.9839715185), (10**7, 1.9599642)]:
+        assert math.isclose(regression.t_tail(t, dof), 0.025, rel_tol=1e-6)
+    assert math.isclose(regression.t_tail(0.0, 5), 0.5) and math.isclose(regression.t_tail(30.0, 50), 1.3178e-34, rel_tol=1)
+
+
+def least_sum(x: np.ndarray, z: np.ndarray, powers) -> float:
+    columns = [np.ones(len(z)), *(np.log(c) if abs(p) < 1e-9 else c ** p for c, p in zip(x.T, powers))]
+    columns = np.column_stack([c / np.abs(c).max() for c in columns])
+    return float(np.sum((z - columns @ np.linalg.lstsq(columns, z, rcond=None)[0]) ** 2))
+
+
+def test_box_tidwell_finds_planted_powers_and_the_least_sum(spark):
+    draw = np.random.default_rng(3)
+    x = np.exp(draw.normal(0, 1, size=(800, 2)))
+    z = 1 + 2 * x[:, 0] ** 0.5 - 3 * np.log(x[:, 1]) + draw.normal(0, 0.05, 800)
+    rows = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, z)], "a double, b double, z double")
+    powers, converged, _ = regression.box_tidwell(rows, ["a", "b"], rows["z"])
+    assert converged and abs(powers["a"] - 0.5) < 0.02 and abs(powers["b"]) < 0.02
+    found = least_sum(x, z, powers.values())
+    for step in (0.002, 0.05, 1.0):
+        for a in (-step, 0, step):
+            for b in (-step, 0, step):
+                assert found <= least_sum(x, z, (powers["a"] + a, powers["b"] + b)) * (1 + 1e-9)
