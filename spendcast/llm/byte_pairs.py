@@ -9,6 +9,7 @@ and after an edit only asks for the prefixes near it.
 from __future__ import annotations
 
 import base64
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -32,49 +33,66 @@ NONE = -1
 NEVER = 1 << 40
 
 
-class Endings(dict):
-    """For a state and the next byte the state behind it; a state knows the tokens that end there.
+class State(dict):
+    """What is known of the bytes so far: the longest beginning of a token that they end with.
 
-    A state is the longest beginning of a token that the bytes so far end with.
+    As a dict it has the state behind each next byte. ``tokens`` are the tokens that
+    end here, as (length, rank), the longest first.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    __slots__ = ("read", "tokens", "all")
+
+    def __init__(self, read: bytes, ranks: dict[bytes, int], states: dict[bytes, State | None]):
         super().__init__()
-        self.ranks = ranks
-        self.beginnings = {token[:i] for token in ranks for i in range(len(token) + 1)}
-        self.read = [b""]
-        self.number = {b"": 0}
-        self.tokens: list[list[tuple[int, int]]] = [[]]  # (length, rank) of each, for each state
-
-    def __missing__(self, step: int) -> int:
-        found = self.read[step >> 8] + bytes([step & 255])
-        while found not in self.beginnings:
+        self.read, self.all = read, (ranks, states)
+        ends = (read[i:] for i in range(len(read)))
+        self.tokens = [(len(e), ranks[e]) for e in ends if e in ranks]
+
+    def __missing__(self, byte: int) -> State:
+        ranks, states = self.all
+        found = self.read + bytes([byte])
+        while found not in states:
             found = found[1:]
-        if found not in self.number:
-            self.number[found] = len(self.read)
-            self.read.append(found)
-            ends = (found[i:] for i in range(len(found)))
-            self.tokens.append([(len(e), self.ranks[e]) for e in ends if e in self.ranks])
-        self[step] = self.number[found]
-        return self[step]
+        if states[found] is None:
+            states[found] = State(found, ranks, states)
+        self[byte] = states[found]
+        return self[byte]
+
+
+class Followers(dict):
+    """Whether a token may follow ``before``, worked out once for each."""
+
+    __slots__ = ("before", "tokens")
+
+    def __init__(self, before: int, tokens: Tokens):
+        super().__init__()
+        self.before, self.tokens = before, tokens
+
+    def __missing__(self, token: int) -> bool:
+        self[token] = apart = self.tokens.apart(self.before, token)
+        return apart
 
 
 class Tokens(dict):
     """Tokens and their ranks, as read from a file with a base64 token and its rank on each line.
 
-    As a dict it says of two tokens whether the second may follow the first.
+    As a dict it has the followers of each token.
     """
 
-    def __init__(self, path: str, most_pairs: int = 2_000_000):
+    def __init__(self, path: str):
         super().__init__()
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bytes = {rank: token for token, rank in self.ranks.items()}
-        self.endings = Endings(self.ranks)
+        beginnings = {token[:i]: None for token in self.ranks for i in range(len(token) + 1)}
+        self.start = State(b"", self.ranks, beginnings)
         self.halves: dict[int, tuple[int, int]] = {}
-        self.most_pairs = most_pairs
         self.pieces = regex.compile(PATTERN)
 
+    def __missing__(self, before: int) -> Followers:
+        self[before] = followers = Followers(before, self)
+        return followers
+
     def merge(self, data: bytes, parts_left: int = 1) -> list[int]:
         """Ids by definition: the neighbours of lowest joint rank merge, the first of several, until none can."""
         parts = [data[i:i + 1] for i in range(len(data))]
@@ -91,19 +109,14 @@ class Tokens(dict):
             self.halves[token] = tuple(self.merge(self.bytes[token], 2))
         return self.halves[token][side]
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= self.most_pairs:
-            self.clear()
-        left, right = pair
-        self[pair] = apart = self.apart(left, right) if left != NONE else self.merge(self.bytes[right]) == [right]
-        return apart
-
     def apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses from one token into the next while both are being built.
 
         Goes back in time: the neighbours at the border merge if their joint rank
         comes before the merges that use them up on their own side.
         """
+        if left == NONE:
+            return self.merge(self.bytes[right]) == [right]
         left_used = right_used = NEVER
         while True:
             joint = self.ranks.get(self.bytes[left] + self.bytes[right], NEVER)
@@ -117,18 +130,20 @@ class Tokens(dict):
             else:
                 right_used, right = right, self.half(right, 0)
 
-    def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
-        """The last token of each prefix of ``piece``; ``known`` has those of its first prefixes."""
-        last, endings, state = [NONE, *known], self.endings, 0
-        for end, byte in enumerate(piece, 1):
-            state = endings[state << 8 | byte]
-            if end < len(last):
-                continue
-            for length, rank in endings.tokens[state]:
-                if self[last[end - length], rank]:
+    def read_on(self, piece: bytes, last: list[int], states: list[State]) -> None:
+        """Adds the last token of each prefix of ``piece`` to ``last``, and the states behind them to ``states``.
+
+        Both begin with the empty prefix, ``NONE`` and ``start``, and may already hold
+        what is known of the first prefixes.
+        """
+        state = states[-1]
+        for end, byte in enumerate(piece[len(last) - 1:], len(last)):
+            state = state[byte]
+            states.append(state)
+            for length, rank in state.tokens:
+                if self[last[end - length]][rank]:
                     last.append(rank)
                     break
-        return last[1:]
 
     def ids(self, piece: bytes, last: Sequence[int]) -> list[int]:
         """The ids of ``piece``, read backwards from its last tokens. A piece that is a token is that token."""
@@ -136,35 +151,68 @@ class Tokens(dict):
             return [self.ranks[piece]]
         found, end = [], len(piece)
         while end:
-            found.append(last[end - 1])
+            found.append(last[end])
             end -= len(self.bytes[found[-1]])
         return found[::-1]
 
 
+def shared(a: bytes, b: bytes) -> int:
+    """How many bytes ``a`` and ``b`` begin with in common."""
+    most = min(len(a), len(b))
+    if a[:most] == b[:most]:
+        return most
+    i = 0
+    while a[i] == b[i]:
+        i += 1
+    return i
+
+
 class Encoder(dict):
-    """Ids of words as little-endian 32-bit integers, each computed once; a word ends where a piece ends."""
+    """Ids of words as 32-bit integers; a word ends where a piece ends.
+
+    New words are taken in the order of their bytes, so that each goes on from the
+    prefixes that it shares with the one before.
+    """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         super().__init__()
         self.tokens, self.most_words = Tokens(path), most_words
 
-    def __missing__(self, word: str) -> bytes:
-        plain = PLAIN.fullmatch(word)
-        if plain and plain[2]:
-            return self[plain[1]] + self[plain[2]]
-        pieces = [word] if plain else self.tokens.pieces.findall(word)
-        ids = []
-        for piece in map(str.encode, pieces):
-            ids += self.tokens.ids(piece, () if piece in self.tokens.ranks else self.tokens.last_tokens(piece))
-        packed = np.array(ids, "<i4").tobytes()
-        if len(self) >= self.most_words:
-            self.clear()
-        if len(word) < 100:
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+    def learn(self, words: set[str]) -> None:
+        """Adds ``words``, and the pieces that they consist of."""
+        joined, new = [], set()
+        for word in words:
+            plain = PLAIN.fullmatch(word)
+            parts = plain.groups() if plain else self.tokens.pieces.findall(word)
+            new.update(parts)
+            if len(parts) > 1:
+                joined.append((word, parts))
+        before, last, states = b"", [NONE], [self.tokens.start]
+        for piece in sorted(p.encode() for p in new - self.keys()):
+            if piece not in self.tokens.ranks:
+                same = shared(before, piece)
+                del last[same + 1:], states[same + 1:]
+                self.tokens.read_on(piece, last, states)
+                before = piece
+            self[piece.decode()] = array("i", self.tokens.ids(piece, last)).tobytes()
+        for word, parts in joined:
+            self[word] = b"".join(map(self.__getitem__, parts))
+
+    def encode(self, texts: list[str], block: int = 2_000_000) -> Iterator[bytes]:
+        """The ids of each text, worked out for about ``block`` characters at once."""
+        start = 0
+        while start < len(texts):
+            end, size = start, 0
+            while end < len(texts) and (end == start or size + len(texts[end]) <= block):
+                size += len(texts[end])
+                end += 1
+            split = [WORDS.findall(text) for text in texts[start:end]]
+            if len(self) > self.most_words:
+                self.clear()
+            self.learn(set().union(*split) - self.keys())
+            for words in split:
+                yield b"".join(map(self.__getitem__, words))
+            start = end
 
 
 class Draft:
@@ -173,7 +221,7 @@ class Draft:
     def __init__(self, tokens: Tokens, text: str = ""):
         self.tokens, self.text = tokens, ""
         self.starts: list[int] = []
-        self.pieces: list[tuple[bytes, list[int]]] = []
+        self.pieces: list[tuple[bytes, list[int], list[State]]] = []
         self.replace(0, 0, text)
 
     def append(self, text: str) -> None:
@@ -193,19 +241,19 @@ class Draft:
                 rest = old[match.start()]
                 break
             piece, near = match[0].encode(), first + len(pieces)
-            known = []
+            last, states = [NONE], [self.tokens.start]
             if near < len(self.pieces) and self.starts[near] == match.start():
-                before, last = self.pieces[near]
-                same = next((i for i, (a, b) in enumerate(zip(before, piece)) if a != b), min(len(before), len(piece)))
-                known = last[:same]
+                before, *known = self.pieces[near]
+                last, states = (k[:shared(before, piece) + 1] for k in known)
+            self.tokens.read_on(piece, last, states)
             starts.append(match.start())
-            pieces.append((piece, self.tokens.last_tokens(piece, known)))
+            pieces.append((piece, last, states))
         self.pieces[first:rest] = pieces
         self.starts[first:] = starts + [s + grown for s in self.starts[rest:]]
 
     @property
     def ids(self) -> list[int]:
-        return [i for piece, last in self.pieces for i in self.tokens.ids(piece, last)]
+        return [i for piece, last, _ in self.pieces for i in self.tokens.ids(piece, last)]
 
 
 @lru_cache(maxsize=2)
@@ -223,9 +271,8 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     docs = docs.drop("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode
         for batch in batches:
-            found = [encode(t.as_py() or "") for t in batch["text"]]
+            found = list(encoder(ranks).encode([t or "" for t in batch["text"].to_pylist()]))
             ends = np.cumsum([0, *(len(f) // 4 for f in found)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
