@@ -33,6 +33,18 @@ NONE = -1
 NEVER = 1 << 40
 
 
+@lru_cache(maxsize=2)
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and their ranks, from a file with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 class State(dict):
     """What is known of the bytes so far: the longest beginning of a token that they end with.
 
@@ -74,16 +86,11 @@ class Followers(dict):
 
 
 class Tokens(dict):
-    """Tokens and their ranks, as read from a file with a base64 token and its rank on each line.
-
-    As a dict it has the followers of each token.
-    """
+    """The tokens of a file of ranks; as a dict it has the followers of each token."""
 
     def __init__(self, path: str):
         super().__init__()
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.bytes = {rank: token for token, rank in self.ranks.items()}
+        self.ranks, self.bytes = read_ranks(path), token_bytes(path)
         beginnings = {token[:i]: None for token in self.ranks for i in range(len(token) + 1)}
         self.start = State(b"", self.ranks, beginnings)
         self.halves: dict[int, tuple[int, int]] = {}
@@ -174,7 +181,7 @@ class Encoder(dict):
     prefixes that it shares with the one before.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         super().__init__()
         self.tokens, self.most_words = Tokens(path), most_words
 
@@ -284,7 +291,7 @@ def decoded(ids: Column, ranks: str) -> Column:
     """The bytes that ``ids`` stand for; null ids have none. An id without a token is an error."""
     @F.arrow_udf("binary")
     def run(column: pa.Array) -> pa.Array:
-        token = encoder(ranks).tokens.bytes.__getitem__
+        token = token_bytes(ranks).__getitem__
         return pa.array([b"".join(map(token, i.as_py() or ())) for i in column], pa.binary())
 
     return run(ids)
