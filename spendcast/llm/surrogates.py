@@ -37,6 +37,7 @@ PATTERNS = {
 #: What a text must hold for any of a kind to be in it.
 NEEDS = {"email": re.compile("@"), "key": re.compile("AKIA|ASIA|ghp_|sk_|pk_"), "password": re.compile(r"""(?i)[dnty][\\"']*\s*[:=]""")}
 DIGIT = re.compile(r"\d")
+SIGN = re.compile(r"[^\W_]")
 FOUND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 
 #: Given names by script and gender.
@@ -69,7 +70,9 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     digits = DIGIT.search(text)
     for kind, pattern in FOUND.items():
         if NEEDS[kind].search(text) if kind in NEEDS else digits:
-            out += [(*m.span(m.lastindex or 0), kind, m[m.lastindex or 0]) for m in pattern.finditer(text)]
+            # signs alone, as in a masked password, give nothing away
+            out += [(*m.span(m.lastindex or 0), kind, value) for m in pattern.finditer(text)
+                    if SIGN.search(value := m[m.lastindex or 0])]
     for hint in HINT.finditer(text):
         m = PERSON.match(text, hint.start())
         if m and (m[1] or m[2]):
@@ -119,6 +122,7 @@ def surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind in ("phone", "iban", "key"):
         kept = len(re.match(r"\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d)|AKIA|ASIA|[a-z]+_|", value)[0])
     own, rest = (value.rsplit(".", 1) + [""])[:2] if kind == "email" else (value, "")
+    own += "0" * (attempt // 3)  # the values of a short form can all be taken
     out = own[:kept] + "".join(
         pick("0123456789") if c.isdigit() else pick("abcdefghijklmnopqrstuvwxyz") if c.islower()
         else pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c.isalpha() else c for c in own[kept:])
