@@ -1,30 +1,26 @@
 """Removal of repeated and nearly repeated lines.
 
-A line's MinHash signature is the smallest hashes of its character shingles. Every run of a
-few of them, in ascending order, is a band: an edit takes single hashes out of the
-order, and the runs beside it stay equal. In each band, the lines are compared with two of
-them by the exact Jaccard similarity of their shingles. Where a line is unlike these, as when
-many lines share a passage, the band's lines meet again by their rarest shingles, which loses
-no similar pair among them. Connected lines form a component, of which one line stays.
-
-NumPy hashes the shingles of a whole batch of lines at once; Spark groups and joins.
+Equal lines are collapsed first. A different line's MinHash signature is the smallest hashes of its
+character shingles. Every run of a few of them, in ascending order, is a band: an edit takes
+single hashes out of the order, and the runs beside it stay equal. In each band, the lines are
+compared with one of them, first by their signatures and then by the exact Jaccard similarity
+of their shingles. Lines that only share a passage with that one meet again in bands of the
+shingles that fewest lines have, until a round links no more. Connected lines form a
+component, of which one line stays.
+
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import connected_components, saved, slot, slots, written
+from .common import connected_components, slot, slots, written
 
-#: Characters hashed at once, which bounds a task's memory; a longer line is hashed alone.
-BLOCK = 2_000_000
+#: Up to LONG characters, a line is known by all of its shingles, from SHORT on by those at the start of a word.
+#: Lines between them are known by both, so that similar lines always have one kind in common.
+SHORT, LONG = 140, 200
 
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -34,230 +30,119 @@ def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line")))
 
 
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of unsigned longs, so that their order is as good as random."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-    return h ^ (h >> np.uint64(29))
+def shingles(line: Column, characters: int) -> Column:
+    """All runs of ``characters`` in a line, repeats included; a shorter line is its own only one."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{characters}}}))"), F.lit(1))
+    return F.when(F.length(line) < characters, F.array(line)).otherwise(found)
 
 
-def shingle_hashes(lines: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of ``characters`` in each line, and how many each line has; a shorter line has one."""
-    lines = [x.ljust(characters, "\0") for x in lines]
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
-    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    h = codes[:len(codes) - characters + 1]
-    for k in range(1, characters):
-        h = h * np.uint64(0x100000001B3) + codes[k:len(h) + k]
-    whole = np.ones(len(codes), bool)  # runs that end in their own line
-    for k in range(1, characters):
-        whole[np.cumsum(sizes) - k] = False
-    return mixed(h[whole[:len(h)]]), sizes - characters + 1
+def shingle_hashes(line: Column, characters: int) -> Column:
+    """Two arrays of distinct hashes: of all shingles, and of those that start a word; null where not needed.
 
+    A long line with few spaces counts as if each character started a word.
+    """
+    starts = F.regexp_extract_all(line, F.lit(rf"(?s)(?<!\S)(?=(\S.{{{characters - 1}}}))"), F.lit(1))
+    starts = F.transform(F.array(starts), lambda s: F.when(
+        F.size(s) * 16 < F.length(line), shingles(line, characters)).otherwise(s))[0]
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The different ones of ``values`` in ascending order."""
-    values = np.sort(values)
-    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+    def hashes(found: Column) -> Column:
+        return F.array_distinct(F.transform(found, lambda s: F.hash(s)))
 
+    return F.array(F.when(F.length(line) <= LONG, hashes(shingles(line, characters))),
+                   F.when(F.length(line) >= SHORT, hashes(starts)))
 
-def smallest_hashes(lines: list[str], characters: int, smallest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``smallest`` distinct shingle hashes of each line in ascending order, and how many each line has.
 
-    They have 44 bits, so that one number holds a line's place among up to a million and a hash, and sorts by both.
-    """
-    h, n = shingle_hashes(lines, characters)
-    h >>= np.uint64(20)
-    # hashes are evenly spread: below this limit are about three times as many as wanted
-    limit = (np.minimum(1.0, 3 * smallest / n) * 2**44).astype("u8")
-    below = h < np.repeat(limit, n)
-    h |= np.repeat(np.arange(len(n), dtype="u8") << np.uint64(44), n)
-    found = distinct(h[below])
-    counts = np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=len(n))
-    few = (counts < smallest) & (limit < 2**44)
-    if few.any():  # lines that repeat themselves; all of their hashes count
-        found = distinct(np.r_[found, h[np.repeat(few, n)]])
-        counts = np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=len(n))
-    rank = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return found[rank < smallest] & np.uint64(2**44 - 1), np.minimum(counts, smallest)
-
-
-def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, with a column size, in parts of about ``BLOCK`` characters."""
-    for batch in batches:
-        block = np.cumsum(batch["size"].to_numpy()) // BLOCK
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
-
-
-def with_smallest(lines: DataFrame, characters: int, smallest: int) -> DataFrame:
-    """Columns id and h, the line's smallest distinct shingle hashes in ascending order."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
-            h, n = smallest_hashes(part["line"].to_pylist(), characters, smallest)
-            ends = pa.array(np.r_[0, np.cumsum(n)].astype("i4"))
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], pa.ListArray.from_arrays(ends, pa.array(h.view("i8")))], ["id", "h"])
-
-    return lines.select("id", "line", F.length("line").alias("size")).mapInArrow(sign, "id long, h array<long>")
+def signature(hashes: Column, smallest: int) -> Column:
+    return F.slice(F.sort_array(hashes), 1, smallest)
 
 
 def bands(signatures: DataFrame, run: int) -> DataFrame:
-    """Columns band and id: a hash of each run of ``run`` hashes; fewer make one band.
+    """Columns band and id: a hash of each run of ``run`` hashes of ``h``; fewer make one band.
 
     Lines of few hashes get shorter runs too, as one more hash can break all of their longer ones.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            h = batch["h"].flatten().to_numpy().view("u8")
-            n = batch["h"].value_lengths().to_numpy().astype(np.int64)
-            owner, first = np.repeat(np.arange(len(n)), n), np.repeat(np.cumsum(n) - n, n)
-            rank, size = np.arange(len(h)) - first, n[owner]
-            for length, own in ((run, size > 0), (max(1, run - 1), (size > run) & (size < 2 * run))):
-                start = np.flatnonzero(own & ((rank == 0) | (rank + length <= size)))
-                band = np.zeros(len(start), "u8")
-                for k in range(length):
-                    inside = rank[start] + k < size[start]
-                    band[inside] = mixed(band[inside] * np.uint64(31) + h[start[inside] + k] + np.uint64(k))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(band.view("i8")), batch["id"].take(pa.array(owner[start]))], ["band", "id"])
-
-    return signatures.mapInArrow(cut, "band long, id long")
+    def runs(h: Column, length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(h) - length + 1, F.lit(1))),
+                           lambda i: F.xxhash64(F.slice(h, i, length)))
+
+    h = F.col("h")
+    both = F.when(F.size(h) < 2 * run, F.concat(runs(h, run), runs(h, max(1, run - 1)))).otherwise(runs(h, run))
+    return signatures.where(F.size("h") > 0).select(F.explode(F.array_distinct(both)).alias("band"), "id")
 
 
 def candidates(members: DataFrame) -> DataFrame:
-    """Pairs (id, lead) of the different lines that share a band with the band's two leads.
+    """Pairs (id, lead) of different lines that share a band, of which lead has the smallest id.
 
-    The leads are the first and last line in an order of the band's own, so that lines which
-    share several bands meet under different leads. The bands are summed up before they
-    are shuffled, and only the shared ones are looked up again.
+    ``crowded`` counts the pair's bands that hold a third line, to which either may be closer. The bands are
+    summed up before they are shuffled, and only the shared ones are looked up again.
     """
-    own = F.col("id").bitwiseXOR(F.col("band"))
-    shared = saved(members.groupBy("band").agg(F.min(own).alias("a"), F.max(own).alias("b")).where("a <> b")
-                   .select("band", F.expr("array(a ^ band, b ^ band)").alias("leads")))
+    shared = written(members.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last"),
+                                                 F.count("*").alias("n"))
+                     .where("lead <> last").select("band", "lead", (F.col("n") > 2).cast("int").alias("crowd")),
+                     "line-bands")
     near = members.join(slots(shared, "band", 20), slot(F.col("band"), 20) == F.col("slot"), "left_semi")
-    pairs = near.join(shared, "band").select("id", F.explode("leads").alias("lead")).where("id <> lead")
-    return saved(pairs.select(F.least("id", "lead").alias("id"), F.greatest("id", "lead").alias("lead")).distinct())
-
-
-@lru_cache(maxsize=64)
-def shingles(line: str, characters: int) -> frozenset[str]:
-    return frozenset(line[i:i + characters] for i in range(max(1, len(line) - characters + 1)))
+    return near.join(shared, "band").where("id <> lead").groupBy("id", "lead").agg(F.sum("crowd").alias("crowded"))
 
 
 def similar(pairs: DataFrame, lines: DataFrame, characters: int, least: float) -> DataFrame:
-    """The ``pairs`` (id, lead) whose shingle sets have a Jaccard similarity of ``least`` or more."""
-    @F.pandas_udf("boolean")
-    def alike(lines: pd.Series, others: pd.Series) -> pd.Series:
-        def one(a: str, b: str) -> bool:
-            s, t = shingles(a, characters), shingles(b, characters)
-            if min(len(s), len(t)) < least * max(len(s), len(t)):
-                return False
-            both = len(s & t)
-            return both >= least * (len(s) + len(t) - both)
-        return pd.Series([one(a, b) for a, b in zip(lines, others)], dtype=bool)
-
-    texts = texts_of(ends(pairs), lines)
-    # the lines are shuffled, not their far larger sets
-    both = pairs.join(texts, "id").join(texts.toDF("lead", "other"), "lead")
-    return both.where(alike("line", "other")).select("id", "lead")
-
-
-def ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select("id").union(pairs.select("lead")).distinct()
+    """``pairs`` (id, lead) with ``alike``: whether the Jaccard similarity of their shingles is ``least`` or more."""
+    texts = texts_of(pairs.select("id").union(pairs.select("lead")).distinct(), lines)
+    sets = F.struct(F.array_distinct(shingles(F.col("line"), characters)).alias("s"),
+                    F.array_distinct(shingles(F.col("other"), characters)).alias("t"))
+    alike = F.transform(F.array(sets), lambda x: F.size(F.array_intersect(x.s, x.t)) * (1 + least)
+                        >= least * (F.size(x.s) + F.size(x.t)) - 1e-6)[0]
+    return pairs.join(texts, "id").join(texts.toDF("lead", "other"), "lead").select(*pairs.columns, alike.alias("alike"))
 
 
 def texts_of(ids: DataFrame, lines: DataFrame) -> DataFrame:
     """Columns id and line, once for each of the ``ids``."""
-    ids = saved(ids)
-    return saved(lines.join(slots(ids, "id", 20), slot(F.col("id"), 20) == F.col("slot"), "left_semi")
-                 .join(ids, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
-
-
-def distinct_shingles(lines: list[str], characters: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different shingle hashes of each line, and the places of their lines."""
-    h, n = shingle_hashes(lines, characters)
-    owner = np.repeat(np.arange(len(n)), n)
-    order = np.lexsort((h, owner))
-    h, owner = h[order], owner[order]
-    new = np.r_[True, (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])][:len(h)]
-    return h[new], owner[new]
-
-
-def rarest_shingles(texts: DataFrame, characters: int, least: float) -> DataFrame:
-    """Columns shingle, id, size and rest: each line's rarest shingles, so many that similar lines share one.
-
-    ``size`` counts the line's shingles, ``rest`` those from this one on, from rare to frequent.
-    Frequencies are counted by 20 bits of the hash; any order common to all lines loses nothing.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(1 << 20, np.int64)
-        for part in parts(batches):
-            h, _ = distinct_shingles(part["line"].to_pylist(), characters)
-            n += np.bincount((h >> np.uint64(44)).astype(np.int64), minlength=len(n))
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["bits", "n"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
-            h, owner = distinct_shingles(part["line"].to_pylist(), characters)
-            order = np.lexsort((h, known.value[(h >> np.uint64(44)).astype(np.int64)], owner))
-            size = np.bincount(owner, minlength=len(part))
-            rest = np.repeat(np.cumsum(size), size) - np.arange(len(h))
-            size = size[owner]
-            rare = rest >= least * size - 1e-6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(h[order][rare].view("i8")), part["id"].take(pa.array(owner[rare])),
-                 pa.array(size[rare]), pa.array(rest[rare])], ["shingle", "id", "size", "rest"])
-
-    sized = texts.select("id", "line", F.length("line").alias("size"))
-    found = sized.mapInArrow(count, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(1 << 20, np.int64)
-    frequency[found["bits"].to_numpy()] = found["n"].to_numpy()
-    known = texts.sparkSession.sparkContext.broadcast(frequency)
-    return sized.mapInArrow(cut, "shingle long, id long, size long, rest long")
-
-
-def rare_candidates(texts: DataFrame, near: DataFrame, characters: int, least: float) -> DataFrame:
-    """Pairs (id, lead) that hold all similar lines of ``texts`` which ``near`` (node, component) does not connect."""
-    own = rarest_shingles(texts, characters, least).join(near, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "size", "rest", F.coalesce("component", "id").alias("component"),
-        # the shorter line of a similar pair has the shared shingle among even fewer
-        (F.col("rest") >= 2 * least / (1 + least) * F.col("size") - 1e-6).alias("first"))
-    own = saved(own)
-    # lines of a shingle's largest component need no comparison with each other
-    largest = (own.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max("first").alias("first"))
-               .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                       F.count("*").alias("components"), F.max("first").alias("any"))
-               .where("components > 1 AND any").select("shingle", "largest"))
-    own = saved(own.join(largest, "shingle").withColumn("other", F.col("component") != F.col("largest")).drop("largest"))
-
-    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.alias("a").join(b.alias("b"), F.expr(
-            f"a.shingle = b.shingle AND a.component <> b.component AND a.size <= b.size"
-            f" AND least(a.rest, b.rest) >= {least / (1 + least)} * (a.size + b.size) - 1e-6")).select(
-            F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("lead"))
-
-    return saved(meet(own.where("first AND other"), own).union(
-        meet(own.where("first AND NOT other"), own.where("other"))).distinct())
-
-
-def near_lines(lines: DataFrame, characters: int = 8, least: float = 0.8, smallest: int = 14, run: int = 3) -> DataFrame:
-    """Columns node and component for the ids of all lines that are near another one."""
-    signatures = written(with_smallest(lines, characters, smallest), "line-signatures")
-    pairs = candidates(bands(signatures, run))
-    links = saved(similar(pairs, lines, characters, least))
-    near = connected_components(links.toDF("a", "b"))
-    unlike = saved(ends(pairs.join(links, ["id", "lead"], "left_anti")))
-    if unlike.isEmpty():
-        return near
-    # a line like its lead may be like another one that is not
-    again = ends(pairs.join(unlike, "id", "left_semi").union(
-        pairs.join(unlike.toDF("lead"), "lead", "left_semi").select("id", "lead")))
-    found = similar(rare_candidates(texts_of(again, lines), near, characters, least), lines, characters, least)
-    return connected_components(near.toDF("a", "b").union(found.toDF("a", "b")))
+    ids = written(ids, "line-ids")
+    return written(lines.join(slots(ids, "id", 20), slot(F.col("id"), 20) == F.col("slot"), "left_semi")
+                   .join(ids, "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "line-texts")
+
+
+def rare_signatures(texts: DataFrame, characters: int, smallest: int) -> DataFrame:
+    """Columns id and h: the hashes of each line's shingles that fewest, but at least two, of ``texts`` have."""
+    own = texts.select("id", F.posexplode(shingle_hashes(F.col("line"), characters)).alias("kind", "hashes")).select(
+        "id", "kind", F.explode("hashes").alias("hash"))
+    known = own.groupBy("kind", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = own.join(known, ["kind", "hash"]).groupBy("id", "kind").agg(
+        F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("ranked"))
+    return ranked.select("id", F.slice(F.col("ranked.hash"), 1, smallest).alias("h"))
+
+
+def line_links(signatures: DataFrame, lines: DataFrame, characters: int, least: float, smallest: int,
+               run: int) -> DataFrame:
+    """Columns a and b: links between similar lines, enough to connect them."""
+    members = bands(signatures.select("id", F.explode("signatures").alias("h")).where("h IS NOT NULL"), run)
+    pairs = written(candidates(members), "line-pairs")
+    known = signatures.select("id", F.flatten(F.filter("signatures", lambda h: h.isNotNull())).alias("h"))
+    common = F.size(F.array_intersect("h", "g"))
+    # similar lines share most of their smallest hashes; the texts decide on those that share enough
+    sketched = written(pairs.join(known, "id").join(known.toDF("lead", "g"), "lead").select(
+        "id", "lead", "crowded", (common >= F.least(F.lit(smallest // 2), F.size("h"), F.size("g"))).alias("close")),
+        "line-sketches")
+    judged = written(similar(sketched.where("close").drop("close"), lines, characters, least), "line-links")
+    links = judged.where("alike").select("id", "lead")
+    unlike = judged.where("NOT alike").select("id", "lead", "crowded").union(
+        sketched.where("NOT close").select("id", "lead", "crowded"))
+    while True:
+        # a line that meets strangers in several of its bands may have missed the line it is like
+        left = written(unlike.groupBy("id").agg(F.sum("crowded").alias("n")).where("n > 1").select("id"), "line-rest")
+        if left.isEmpty():
+            break
+        rare = written(rare_signatures(texts_of(left, lines), characters, smallest), "line-rare")
+        judged = written(similar(written(candidates(bands(rare, run)), "line-pairs"), lines, characters, least),
+                         "line-links")
+        found = judged.where("alike").select("id", "lead")
+        if found.isEmpty():
+            break
+        links, unlike = links.union(found), judged.where("NOT alike").drop("alike")
+    return links.toDF("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", characters: int = 8,
-                        least: float = 0.8, smallest: int = 14, run: int = 3) -> DataFrame:
+                        least: float = 0.8, smallest: int = 10, run: int = 3) -> DataFrame:
     """``docs`` with one line of each group of equal or similar ones, and ``n_removed``.
 
     Lines are similar if the sets of their ``characters``-long shingles have a
@@ -267,19 +152,23 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     share a key count as one document. A given column ``n_removed`` is replaced.
     """
     lines = split_lines(docs, key, text)
-    near = near_lines(lines, characters, least, smallest, run)
-    places = saved(lines.select("id", F.struct("doc", "place").alias("at")))
-    first = places.groupBy("id").agg(F.min("at").alias("at"), F.max("at").alias("last"))
-    groups = (first.join(near, F.col("id") == F.col("node"), "left")
-              .where("node IS NOT NULL OR at <> last")
-              .select("id", "at", F.coalesce("component", "id").alias("component")))
-    groups = saved(groups)
+    hashes = shingle_hashes(F.col("line"), characters)
+    different = written(lines.select(
+        "id", F.struct("doc", "place").alias("at"),
+        F.transform(hashes, lambda h: signature(h, smallest)).alias("signatures")).groupBy("id").agg(
+        F.min("at").alias("at"), F.max("at").alias("last"), F.first("signatures").alias("signatures")), "lines")
+    near = connected_components(line_links(different.select("id", "signatures"), lines, characters, least, smallest, run))
+    groups = written(different.join(near, F.col("id") == F.col("node"), "left")
+                     .where("node IS NOT NULL OR at <> last")
+                     .select("id", "at", F.coalesce("component", "id").alias("component")), "line-groups")
     kept = groups.groupBy("component").agg(F.min("at").alias("kept"))
-    removed = (places.join(groups.select("id", "component").join(kept, "component"), "id").where("at <> kept")
+    removed = (lines.select("id", F.struct("doc", "place").alias("at"))
+               .join(groups.select("id", "component").join(kept, "component"), "id").where("at <> kept")
                .groupBy("at.doc").agg(F.collect_set("at.place").alias("gone")))
     given = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in given)).alias("row"), F.col(f"`{key}`").alias("id"))
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("gone", i)), "\n")
+    left = F.transform(F.array(F.split(f"row.`{text}`", "\n")), lambda x: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("gone")), lambda i: x[i]), "\n"))[0]
     return rows.join(removed, F.col("id").eqNullSafe(F.col("doc")), "left").select(
         *(F.when(F.col("gone").isNull(), F.col(f"row.`{c}`")).otherwise(left).alias(c) if c == text
           else F.col(f"row.`{c}`") for c in given),
