@@ -124,20 +124,24 @@ def line_links(signatures: DataFrame, lines: DataFrame, characters: int, least:
         "line-sketches")
     judged = written(similar(sketched.where("close").drop("close"), lines, characters, least), "line-links")
     links = judged.where("alike").select("id", "lead")
-    unlike = judged.where("NOT alike").select("id", "lead", "crowded").union(
+    left = judged.where("NOT alike").select("id", "lead", "crowded").union(
         sketched.where("NOT close").select("id", "lead", "crowded"))
+    texts = lines
     while True:
         # a line that meets strangers in several of its bands may have missed the line it is like
-        left = written(unlike.groupBy("id").agg(F.sum("crowded").alias("n")).where("n > 1").select("id"), "line-rest")
+        left = written(left.groupBy("id").agg(F.sum("crowded").alias("n")).where("n > 1").select("id"), "line-rest")
         if left.isEmpty():
             break
-        rare = written(rare_signatures(texts_of(left, lines), characters, smallest), "line-rare")
-        judged = written(similar(written(candidates(bands(rare, run)), "line-pairs"), lines, characters, least),
+        texts = texts_of(left, texts)
+        rare = written(rare_signatures(texts, characters, smallest), "line-rare")
+        judged = written(similar(written(candidates(bands(rare, run)), "line-pairs"), texts, characters, least),
                          "line-links")
         found = judged.where("alike").select("id", "lead")
         if found.isEmpty():
             break
-        links, unlike = links.union(found), judged.where("NOT alike").drop("alike")
+        links = links.union(found)
+        # lines that found a like one among those with the same rare shingles are settled
+        left = judged.where("NOT alike").join(found.select("id").union(found.select("lead")).distinct(), "id", "left_anti")
     return links.toDF("a", "b")
 
 
