@@ -84,9 +84,11 @@ def candidates(members: DataFrame) -> DataFrame:
     return near.join(shared, "band").where("id <> lead").groupBy("id", "lead").agg(F.sum("crowd").alias("crowded"))
 
 
-def similar(pairs: DataFrame, lines: DataFrame, characters: int, least: float) -> DataFrame:
-    """``pairs`` (id, lead) with ``alike``: whether the Jaccard similarity of their shingles is ``least`` or more."""
-    texts = texts_of(pairs.select("id").union(pairs.select("lead")).distinct(), lines)
+def similar(pairs: DataFrame, texts: DataFrame, characters: int, least: float) -> DataFrame:
+    """``pairs`` (id, lead) with ``alike``: whether the Jaccard similarity of their shingles is ``least`` or more.
+
+    ``texts`` holds each line once.
+    """
     sets = F.struct(F.array_distinct(shingles(F.col("line"), characters)).alias("s"),
                     F.array_distinct(shingles(F.col("other"), characters)).alias("t"))
     alike = F.transform(F.array(sets), lambda x: F.size(F.array_intersect(x.s, x.t)) * (1 + least)
@@ -122,7 +124,9 @@ def line_links(signatures: DataFrame, lines: DataFrame, characters: int, least:
     sketched = written(pairs.join(known, "id").join(known.toDF("lead", "g"), "lead").select(
         "id", "lead", "crowded", (common >= F.least(F.lit(smallest // 2), F.size("h"), F.size("g"))).alias("close")),
         "line-sketches")
-    judged = written(similar(sketched.where("close").drop("close"), lines, characters, least), "line-links")
+    close = sketched.where("close").drop("close")
+    texts = texts_of(close.select("id").union(close.select("lead")).distinct(), lines)
+    judged = written(similar(close, texts, characters, least), "line-links")
     links = judged.where("alike").select("id", "lead")
     left = judged.where("NOT alike").select("id", "lead", "crowded").union(
         sketched.where("NOT close").select("id", "lead", "crowded"))
