@@ -75,13 +75,16 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages written to web archives and read back: size, digest and, for a repeated payload, the page that has it."""
+    """Pages written to web archives and read back: size, digest and, for a repeated payload, the page that has it.
+
+    A page without an id is archived too and keeps a null id.
+    """
     pages = read_table(spark, folder, "pages")
     target = work_dir(spark, "archives")
     chunks = warc.read_archives(warc.write_archives(warc.find_revisits(pages), target), target)
     kind = pages.schema["page_id"].dataType
     return chunks.where("is_last").select(
-        F.col("record_id").cast(kind).alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("record_id").try_cast(kind).alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
         F.col("digest_so_far").alias("payload_digest"), "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
 
 

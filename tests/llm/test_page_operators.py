@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from spendcast.llm import html_extract, url_filter, warc
+from spendcast.llm import html_extract, jobs, url_filter, warc
 from spendcast.session import work_dir
 
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
@@ -90,3 +90,10 @@ def test_empty_tables(spark):
 def test_few_rules(spark, rules):
     pages = spark.createDataFrame([("http://a.com/",)], "url string")
     assert url_filter.judge_urls(pages, rules).first().verdict == ("block" if rules else "allow")
+
+
+def test_archived_page_without_an_id(spark, tmp_path):
+    rows = [(None, "http://a.example/", "<p>short</p>"), (7, "http://b.example/", "x" * 200), (9, None, "x" * 200)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {None: (12, "response", None), 7: (200, "response", None), 9: (200, "revisit", 7)}
