@@ -21,6 +21,8 @@ from .common import connected_components, slot, slots, written
 #: Up to LONG characters, a line is known by all of its shingles, from SHORT on by those at the start of a word.
 #: Lines between them are known by both, so that similar lines always have one kind in common.
 SHORT, LONG = 140, 200
+#: Among lines with the same rare shingles, up to so many are all compared with each other.
+FEW = 8
 
 
 def split_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -41,7 +43,7 @@ def shingle_hashes(line: Column, characters: int) -> Column:
 
     A long line with few spaces counts as if each character started a word.
     """
-    starts = F.regexp_extract_all(line, F.lit(rf"(?s)(?<!\S)(?=(\S.{{{characters - 1}}}))"), F.lit(1))
+    starts = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{{characters - 1}}}))\S+"), F.lit(1))
     starts = F.transform(F.array(starts), lambda s: F.when(
         F.size(s) * 16 < F.length(line), shingles(line, characters)).otherwise(s))[0]
 
@@ -70,18 +72,24 @@ def bands(signatures: DataFrame, run: int) -> DataFrame:
     return signatures.where(F.size("h") > 0).select(F.explode(F.array_distinct(both)).alias("band"), "id")
 
 
-def candidates(members: DataFrame) -> DataFrame:
-    """Pairs (id, lead) of different lines that share a band, of which lead has the smallest id.
+def candidates(members: DataFrame, every: int = 2) -> DataFrame:
+    """Pairs (id, lead) of different lines that share a band, of which lead has the smaller id.
 
-    ``crowded`` counts the pair's bands that hold a third line, to which either may be closer. The bands are
-    summed up before they are shuffled, and only the shared ones are looked up again.
+    In bands of up to ``every`` lines, all pairs are formed; in larger ones, each line meets the one with the
+    smallest id, and ``crowded`` counts these bands, as the line may be closer to a third one.
+    The bands are shuffled once, both to sum them up and to find their lines.
     """
-    shared = written(members.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last"),
-                                                 F.count("*").alias("n"))
-                     .where("lead <> last").select("band", "lead", (F.col("n") > 2).cast("int").alias("crowd")),
-                     "line-bands")
-    near = members.join(slots(shared, "band", 20), slot(F.col("band"), 20) == F.col("slot"), "left_semi")
-    return near.join(shared, "band").where("id <> lead").groupBy("id", "lead").agg(F.sum("crowd").alias("crowded"))
+    members = members.repartition("band")
+    shared = members.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    near = members.join(shared.hint("shuffle_hash"), "band")
+    if every <= 2:
+        return near.where("id <> lead").groupBy("id", "lead").agg(F.sum((F.col("n") > 2).cast("int")).alias("crowded"))
+    near = written(near, "line-bands")
+    few = (near.where(F.col("n") <= every).groupBy("band").agg(F.collect_list("id").alias("ids"))
+           .select("ids", F.explode("ids").alias("id")).select("id", F.explode("ids").alias("lead"), F.lit(0).alias("crowd"))
+           .where("lead < id"))
+    many = near.where((F.col("n") > every) & (F.col("id") != F.col("lead"))).select("id", "lead", F.lit(1).alias("crowd"))
+    return few.union(many).groupBy("id", "lead").agg(F.sum("crowd").alias("crowded"))
 
 
 def similar(pairs: DataFrame, texts: DataFrame, characters: int, least: float) -> DataFrame:
@@ -138,12 +146,14 @@ def line_links(signatures: DataFrame, lines: DataFrame, characters: int, least:
             break
         texts = texts_of(left, texts)
         rare = written(rare_signatures(texts, characters, smallest), "line-rare")
-        judged = written(similar(written(candidates(bands(rare, run)), "line-pairs"), texts, characters, least),
+        judged = written(similar(written(candidates(bands(rare, run), FEW), "line-pairs"), texts, characters, least),
                          "line-links")
         found = judged.where("alike").select("id", "lead")
         if found.isEmpty():
             break
         links = links.union(found)
+        # twice as long runs split the large bands, so that no line meets the same strangers again
+        smallest, run = 2 * smallest, 2 * run
         # lines that found a like one among those with the same rare shingles are settled
         left = judged.where("NOT alike").join(found.select("id").union(found.select("lead")).distinct(), "id", "left_anti")
     return links.toDF("a", "b")
@@ -161,17 +171,15 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     lines = split_lines(docs, key, text)
     hashes = shingle_hashes(F.col("line"), characters)
-    different = written(lines.select(
-        "id", F.struct("doc", "place").alias("at"),
-        F.transform(hashes, lambda h: signature(h, smallest)).alias("signatures")).groupBy("id").agg(
-        F.min("at").alias("at"), F.max("at").alias("last"), F.first("signatures").alias("signatures")), "lines")
+    different = written(lines.select("id", F.transform(hashes, lambda h: signature(h, smallest)).alias("signatures"))
+                        .groupBy("id", "signatures").agg(F.count("*").alias("n")), "lines")
     near = connected_components(line_links(different.select("id", "signatures"), lines, characters, least, smallest, run))
-    groups = written(different.join(near, F.col("id") == F.col("node"), "left")
-                     .where("node IS NOT NULL OR at <> last")
-                     .select("id", "at", F.coalesce("component", "id").alias("component")), "line-groups")
-    kept = groups.groupBy("component").agg(F.min("at").alias("kept"))
-    removed = (lines.select("id", F.struct("doc", "place").alias("at"))
-               .join(groups.select("id", "component").join(kept, "component"), "id").where("at <> kept")
+    groups = (different.where("n > 1").select("id").join(near.withColumnRenamed("node", "id"), "id", "full")
+              .select("id", F.coalesce("component", "id").alias("component")))
+    found = written(lines.select("id", F.struct("doc", "place").alias("at")).join(groups, "id").select("component", "at"),
+                    "line-groups")
+    kept = found.groupBy("component").agg(F.min("at").alias("kept"))
+    removed = (found.join(kept, "component").where("at <> kept")
                .groupBy("at.doc").agg(F.collect_set("at.place").alias("gone")))
     given = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in given)).alias("row"), F.col(f"`{key}`").alias("id"))
