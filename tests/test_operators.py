@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.linalg import gram
 from spendcast.operators.ensemble import optimal_weights
 from spendcast.operators.fracpoly import fit_fracpoly
-from spendcast.operators.knn import knn_neighbours, rank_weights
+from spendcast.operators.knn import cells_in_reach, knn_neighbours, rank_weights
 
 FEATS = ["a", "b"]
 
@@ -50,6 +50,16 @@ def test_knn_matches_brute_force(spark, exclude_self):
         assert [got[qk][i + 1] for i in range(2)] == nbs, qk
 
 
+def test_knn_probes_only_cells_in_reach(spark):
+    """In cells of side 2: one query in the middle of its cell, one near a corner, one without a bound."""
+    query = spark.createDataFrame([(1, 5.0, 5.0, 1, 0.5), (2, 4.1, 5.9, 1, 0.5), (3, 5.0, 5.0, 1, None)],
+                                  "contact_id INT, a DOUBLE, b DOUBLE, level INT, _reach DOUBLE")
+    got = {}
+    for r in cells_in_reach(query, FEATS, "contact_id").collect():
+        got.setdefault(r.contact_id, set()).add((r._c0, r._c1))
+    assert got == {1: {(2, 2)}, 2: {(2, 2), (1, 2), (2, 3), (1, 3)}, 3: {(a, b) for a in (1, 2, 3) for b in (1, 2, 3)}}
+
+
 def test_rank_weights_sum_to_one():
     for k, d in [(1, 1), (2, 4), (5, 3)]:
         assert abs(sum(rank_weights(k, d)) - 1) < 1e-12
