@@ -1,11 +1,12 @@
 """SimHash near-duplicates, found with vantage-point trees over Hamming distances.
 
-Equal fingerprints are one point. Two fingerprints at most ``bits`` apart are, in one of three
-parts of their bits, at most ``bits // 3`` apart; so a tree is grown for each
-part. A node splits its points by their distance to a vantage point; by the triangle
-inequality only points near the boundary need to be on both sides. The upper
-nodes, planned on a bounded sample, deal all points out to shards, and each shard
-goes on splitting until its leaves are small enough to compare exactly.
+Equal fingerprints are one point. Of ``bits + 1`` parts of their bits, two fingerprints
+at most ``bits`` apart have one in common, and of ``bits + 2`` parts two; so a tree is grown
+for each part or pair of parts. A node splits its points by their distance to a vantage
+point within that part. Points that agree there are equally far and stay together, so a
+tree holds each point once, however deep it is. The upper nodes, planned on a bounded
+sample, deal all points out to shards, and each shard goes on splitting until its
+leaves are small enough to compare exactly.
 """
 
 from __future__ import annotations
@@ -22,11 +23,18 @@ from pyspark.sql import functions as F
 
 from .common import connected_components, saved
 
-#: Disjoint parts of a fingerprint's 64 bits.
-PARTS = (0x00000000003FFFFF, 0x000007FFFFC00000, 0xFFFFF80000000000)
 LEAF = 256
 
 
+def common_parts(bits: int, shared: int = 1) -> np.ndarray:
+    """Masks of a fingerprint's 64 bits; any two fingerprints at most ``bits`` apart agree under one of them.
+
+    Each joins ``shared`` of ``bits + shared`` disjoint parts.
+    """
+    parts = [sum(1 << int(b) for b in part) for part in np.array_split(np.arange(64), bits + shared)]
+    return np.array([sum(some) for some in itertools.combinations(parts, shared)], "u8")
+
+
 def simhash(text: str | None, words: int = 4) -> int:
     """The SimHash of a text's word shingles: a bit is 1 if set in over half of their XXH64 values.
 
@@ -66,15 +74,11 @@ class Split:
     outside: Split | int = 0
 
 
-def sides(points: np.ndarray, vantage: np.uint64, radius: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which points belong inside and outside, those within ``reach`` of the boundary to both."""
-    distance = np.bitwise_count(points ^ vantage).astype(int)
-    return distance - reach <= radius, distance + reach > radius
-
-
 def choose(points: np.ndarray) -> tuple[np.uint64, int]:
+    """A vantage point and a radius with points on both sides, unless all are equal."""
     vantage = points[len(points) // 2]
-    return vantage, int(np.median(np.bitwise_count(points ^ vantage)))
+    distance = np.bitwise_count(points ^ vantage)
+    return vantage, min(int(np.median(distance)), int(distance.max()) - 1)
 
 
 def plan_shards(sample: np.ndarray, depth: int, names: Iterator[int]) -> Split | int:
@@ -83,22 +87,24 @@ def plan_shards(sample: np.ndarray, depth: int, names: Iterator[int]) -> Split |
         return next(names)
     vantage, radius = choose(sample)
     inside = np.bitwise_count(sample ^ vantage) <= radius
-    if inside.all():
+    if not inside.any():
         return next(names)
     return Split(vantage, radius, plan_shards(sample[inside], depth - 1, names),
                  plan_shards(sample[~inside], depth - 1, names))
 
 
-def shards_of(tree: Split | int, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the places of its points."""
+def shards_of(tree: Split | int, points: np.ndarray) -> np.ndarray:
+    """The shard of each point."""
+    shards = np.empty(len(points), "i4")
     todo = [(tree, np.arange(len(points)))]
     while todo:
         node, at = todo.pop()
         if isinstance(node, int):
-            yield node, at
+            shards[at] = node
         elif len(at):
-            near, far = sides(points[at], node.vantage, node.radius, reach)
-            todo += [(node.inside, at[near]), (node.outside, at[far])]
+            inside = np.bitwise_count(points[at] ^ node.vantage) <= node.radius
+            todo += [(node.inside, at[inside]), (node.outside, at[~inside])]
+    return shards
 
 
 def leaf_links(points: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -131,40 +137,44 @@ def leaf_links(points: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarr
 
 def tree_links(points: np.ndarray, part: np.uint64, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """The links among a shard's distinct points, found by splitting it down to small leaves."""
-    reach, todo, out = bits // len(PARTS), [points], []
+    todo, out = [points], []
     while todo:
         now = todo.pop()
         if len(now) > LEAF:
             seen = now & part
-            near, far = sides(seen, *choose(seen), reach)
-            if not near.all() and not far.all():
-                todo += [now[near], now[far]]
+            vantage, radius = choose(seen)
+            inside = np.bitwise_count(seen ^ vantage) <= radius
+            if inside.any():
+                todo += [now[inside], now[~inside]]
                 continue
         out += leaf_links(now, bits)
     return out
 
 
-def close_links(points: DataFrame, bits: int = 4, shard_rows: int = 20_000, sample_rows: int = 20_000) -> DataFrame:
+def close_links(points: DataFrame, bits: int = 4, shard_rows: int = 20_000, sample_rows: int = 20_000,
+                shared: int | None = None) -> DataFrame:
     """Links (a, b) that connect the distinct longs in ``fingerprint`` as chains of pairs up to ``bits`` apart do.
 
-    About ``sample_rows`` points serve to plan the shards, none to decide a link.
+    About ``sample_rows`` points serve to plan the shards, none to decide a link. ``shared`` is the number
+    of parts that a tree's mask joins; by default it is 2 once there are too many points for
+    one part to tell them apart.
     """
     n = points.count()
+    if shared is None:
+        shared = 1 if n <= LEAF << 64 // (bits + 1) else 2
     depth = max(0, int(np.ceil(np.log2(max(1, n) / shard_rows))))
     sample = points.sample(min(1.0, sample_rows / max(1, n)), seed=5).toPandas() if depth else pd.DataFrame()
     values = sample["fingerprint"].to_numpy("i8").view("u8") if depth else np.empty(0, "u8")
     names = itertools.count()
-    parts = np.array(PARTS, "u8")
+    parts = common_parts(bits, shared)
     trees = [plan_shards(values & part, depth, names) for part in parts]
     first = [min(_names(tree)) for tree in trees]
-    reach = bits // len(PARTS)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["fingerprint"].to_numpy("i8")
-            for part, tree in zip(parts, trees):
-                for shard, at in shards_of(tree, own.view("u8") & part, reach):
-                    yield pd.DataFrame({"shard": np.full(len(at), shard, "i4"), "fingerprint": own[at]})
+            shards = [shards_of(tree, own.view("u8") & part) for part, tree in zip(parts, trees)]
+            yield pd.DataFrame({"shard": np.concatenate(shards), "fingerprint": np.tile(own, len(parts))})
 
     def link(batch: pd.DataFrame) -> pd.DataFrame:
         part = parts[np.searchsorted(first, batch["shard"].iloc[0], "right") - 1]
