@@ -50,6 +50,24 @@ def test_knn_matches_brute_force(spark, exclude_self):
         assert [got[qk][i + 1] for i in range(2)] == nbs, qk
 
 
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_knn_over_many_shards_matches_brute_force(spark, exclude_self):
+    rng = np.random.default_rng(3)
+    values = np.concatenate([rng.integers(0, 6, (700, 3)), rng.normal(3, 2, (500, 3)), np.ones((200, 3))]).astype(float)
+    keys = [f"c{i}" for i in rng.permutation(len(values))]
+    train = spark.createDataFrame([(c, *map(float, v), float(i)) for i, (c, v) in enumerate(zip(keys, values))],
+                                  "contact_id STRING, a DOUBLE, b DOUBLE, c DOUBLE, y DOUBLE")
+    found = knn_neighbours(train, train, ["a", "b", "c"], "y", "contact_id", 2, exclude_self, shard_rows=100, sample_rows=400)
+    got = {(r.contact_id, r["rank"]): (r.neighbour, r.neighbour_label) for r in found.collect()}
+    place = {c: i for i, c in enumerate(keys)}
+    want = {}
+    for c, v in zip(keys, values):
+        d2 = ((values - v) ** 2).cumsum(1)[:, -1]
+        best = sorted((d, o) for d, o in zip(d2, keys) if not (exclude_self and o == c))[:2]
+        want |= {(c, i + 1): (o, float(place[o])) for i, (_, o) in enumerate(best)}
+    assert got == want
+
+
 def test_knn_probes_only_cells_in_reach(spark):
     """In cells of side 2: one query in the middle of its cell, one near a corner, one without a bound."""
     query = spark.createDataFrame([(1, 5.0, 5.0, 1, 0.5), (2, 4.1, 5.9, 1, 0.5), (3, 5.0, 5.0, 1, None)],
