@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.linalg import gram
 from spendcast.operators.ensemble import optimal_weights
+from spendcast.operators.features import yearly_customer_features
 from spendcast.operators.fracpoly import fit_fracpoly
 from spendcast.operators.knn import cells_in_reach, knn_neighbours, rank_weights
 
@@ -121,3 +122,16 @@ def test_fracpoly_recovers_a_log_term(spark):
     fit = fit_fracpoly(df, FEATS, "y")
     assert fit.powers["a"] == [0.0]
     assert fit.powers["b"] == [1.0]
+
+
+def test_features_hold_each_line_once(spark):
+    """Orders and products are counted without a copy of each line for each count."""
+    lines = spark.sql("""SELECT contact_id, order_id, product_id, DATE'2012-01-01' + day AS purchase_date,
+                                CAST(amount AS DECIMAL(18, 2)) AS sales_amount
+                         FROM VALUES ('a', 'o1', 'p1', 0, 1.5), ('a', 'o1', 'p2', 0, 2), ('a', 'o2', 'p1', 9, 3), ('b', 'o3', 'p1', 11, 4),
+                                     ('a', 'o4', 'p3', 400, 5), (NULL, 'o5', NULL, 1, 6)
+                         AS t(contact_id, order_id, product_id, day, amount)""")
+    found = yearly_customer_features(lines)
+    assert {(r[0], r[1]): tuple(map(float, r[2:])) for r in found.collect()} == {
+        (2012, "a"): (2, 2, 6.5, 2, 9), (2012, "b"): (0, 1, 4, 1, 0), (2013, "a"): (0, 1, 5, 1, 0), (2012, None): (10, 1, 6, 0, 0)}
+    assert "Expand" not in found._jdf.queryExecution().toString()
