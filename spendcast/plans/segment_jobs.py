@@ -16,10 +16,13 @@ from .common import labelled
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled features, written once since k-means reads them often; ``total`` is the spend in money."""
+    """The labelled features, written once since k-means reads them often; ``total`` is the spend in money.
+
+    K-means draws its first centres by the rows' places, so these follow from the customers' ids.
+    """
     path = work_dir(spark, "segment_features")
     rows = labelled(spark, data_dir).withColumn("total", F.col("total_sales"))
-    store.write_table(rows, path)
+    store.write_table(rows.repartition("contact_id").sortWithinPartitions("contact_id"), path)
     return spark.read.parquet(path)
 
 
