@@ -3,7 +3,9 @@ on small rows built here (including ties, duplicates and missing values)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -14,6 +16,8 @@ from spendcast.operators.ensemble import optimal_weights
 from spendcast.operators.features import yearly_customer_features
 from spendcast.operators.fracpoly import fit_fracpoly
 from spendcast.operators.knn import cells_in_reach, knn_neighbours, rank_weights
+from spendcast.plans.common import scaled_years
+from spendcast.sources.tables import PURCHASE_SCHEMA
 
 FEATS = ["a", "b"]
 
@@ -27,6 +31,15 @@ def _rows(seed: int = 7, n: int = 60):
     return [(i, float(x), float(y), float(lab)) for i, ((x, y), lab) in enumerate(zip(pts, labels))]
 
 
+def test_scaled_rows_are_stored(spark, tmp_path):
+    """Neither the scaler nor a fit sums the order lines again."""
+    lines = [(f"o{i}", f"c{i % 7}", dt.date(2012 + i % 2, 3, 1 + i % 28), f"p{i % 5}", 1, Decimal(i), None) for i in range(80)]
+    spark.createDataFrame(lines, PURCHASE_SCHEMA).write.parquet(f"{tmp_path}/purchases.parquet")
+    _, train, _ = scaled_years(spark, str(tmp_path))
+    assert train.count() == 7
+    assert not any("purchases.parquet" in file for file in train.inputFiles())
+
+
 def _brute(train, query, k, exclude_self):
     out = {}
     for qk, qa, qb, _ in query:
