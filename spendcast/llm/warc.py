@@ -1,5 +1,6 @@
 """WARC archives written from pages and read back as a table of payload chunks.
 
+Each record is compressed on its own, as is usual for these archives, so that it can be read alone.
 A payload seen before is written as a revisit record that refers to the first
 one. Reading streams every archive: a record comes as rows of its identifier and a
 chunk number, each with the digest of the payload up to its end, so that no task
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -62,20 +64,21 @@ def write_archives(records: DataFrame, folder: str, chunk_bytes: int = 1 << 20)
     a new file; the table, saved as ``files`` in the folder, names only those that count.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc"
+        name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         n = 0
-        with store.open_output_stream(f"{root}/{name}") as file:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as file:
             for batch in batches:
                 for row in batch.itertuples(index=False):
                     refers_to = None if pd.isna(row.refers_to) else row.refers_to
-                    file.write(record_head(row.key, row.url, row.digest, len(row.payload), refers_to))
+                    record = zlib.compressobj(1, wbits=16 + zlib.MAX_WBITS)  # a gzip member
+                    file.write(record.compress(record_head(row.key, row.url, row.digest, len(row.payload), refers_to)))
                     if refers_to is None:
                         view = memoryview(row.payload)
                         for at in range(0, len(view), chunk_bytes):
-                            file.write(view[at:at + chunk_bytes])
-                    file.write(b"\r\n\r\n")
+                            file.write(record.compress(view[at:at + chunk_bytes]))
+                    file.write(record.compress(b"\r\n\r\n") + record.flush())
                     n += 1
         yield pd.DataFrame({"file": [name], "n_records": [n]})
 
@@ -140,7 +143,7 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = 1 << 20) ->
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             for name in batch["file"]:
-                with store.open_input_stream(f"{root}/{name}", buffer_size=1 << 16) as raw:
+                with store.open_input_stream(f"{root}/{name}", compression="gzip", buffer_size=1 << 16) as raw:
                     rows, held = [], 0
                     for row in chunks(Lines(raw), chunk_bytes):
                         rows.append(row)

@@ -1,6 +1,7 @@
 """Operators on web pages. The pages and urls are made up for these tests."""
 
 import hashlib
+import zlib
 
 import numpy as np
 import pytest
@@ -79,6 +80,16 @@ def test_archives_round_trip_in_chunks(spark):
             assert max(len(r.data) for r in own) <= 999
 
 
+def test_archives_are_compressed_record_by_record(spark):
+    pages = spark.createDataFrame([(k, None, f"<p>page {k}</p>" * 500) for k in range(20)], "page_id long, url string, html string")
+    folder = work_dir(spark, "test-archives")
+    names = [r.file for r in warc.write_archives(warc.find_revisits(pages.coalesce(1)), folder).collect()]
+    stored = [open(f"{folder.removeprefix('file:')}/{name}", "rb").read() for name in names]
+    assert sum(map(len, stored)) < 20 * 500 * 13 / 5
+    first = zlib.decompressobj(16 + zlib.MAX_WBITS)
+    assert first.decompress(stored[0]).count(b"WARC/1.1") == 1 and first.eof
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     folder = work_dir(spark, "test-archives")
