@@ -17,11 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import in_parts
 from .encode import encoder
 
 BATCH_BYTES = 8 << 20
@@ -61,7 +63,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
     A task that runs again writes a new file, and the index names only the files of
     the tasks that counted.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         width = 2 if known.tokenizer.get_vocab_size() <= 1 << 16 else 4
         part = TaskContext.get().partitionId()
@@ -70,21 +72,24 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
         store.create_dir(root, recursive=True)
         at = before = 0
         with store.open_output_stream(f"{root}/{name}") as file:
-            for batch in batches:
+            for batch in in_parts(batches):
                 rows = []
-                for k, value in zip(batch["key"], batch["text"]):
-                    ids = np.frombuffer(known.encode(value or "") + end, "<u4")
+                for value in batch["text"]:
+                    ids = np.frombuffer(known.encode(value.as_py() or "") + end, "<u4")
                     data = frame(ids.astype(f"<u{width}").tobytes())
                     file.write(data)
-                    rows.append((k, name, part, at, before, len(ids), width))
+                    rows.append((at, before, len(ids)))
                     at += len(data)
                     before += len(ids)
-                yield pd.DataFrame(rows, columns=["key", "file", "part", "at", "before", "n_ids", "width"])
+                same = [pa.array([name] * len(rows)), pa.array([part] * len(rows), pa.int32())]
+                places = [pa.array(column, pa.int64()) for column in zip(*rows)]
+                yield pa.RecordBatch.from_arrays([batch["key"], *same, *places, pa.array([width] * len(rows), pa.int32())],
+                                                 ["key", "file", "part", "at", "before", "n_ids", "width"])
 
     kind = docs.schema[key].dataType.simpleString()
     (docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
      .repartitionByRange("key").sortWithinPartitions("key", "text")
-     .mapInPandas(write, f"key {kind}, file string, part int, at long, before long, n_ids long, width int")
+     .mapInArrow(write, f"key {kind}, file string, part int, at long, before long, n_ids long, width int")
      .withColumnRenamed("key", key)
      .write.parquet(f"{folder}/index"))
     return docs.sparkSession.read.parquet(f"{folder}/index")
