@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +28,7 @@ def elbow_curve(spark: SparkSession, data_dir: str, most: int = 15) -> DataFrame
     """Within-cluster sum of squares for 1 to ``most`` segments, from the written assignment of each."""
     points = tr.log_transform(stored_features(spark, data_dir), feat.FEATURES).select("contact_id", *feat.FEATURES)
     path = work_dir(spark, "segment_assignments")
-    assigned = reduce(DataFrame.union, (segments.assign(points, feat.FEATURES, k).withColumn("k", F.lit(k))
-                                        for k in range(1, most + 1)))
-    store.write_table(assigned, path)
+    store.write_table(segments.assign_each(points, feat.FEATURES, range(1, most + 1)), path)
     return segments.within_squares(spark.read.parquet(path), feat.FEATURES)
 
 

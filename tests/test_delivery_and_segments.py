@@ -5,9 +5,10 @@ import os
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from spendcast.operators import delivery
+from spendcast.operators import delivery, segments
 from spendcast.operators import features as feat
 from spendcast.plans import delivery_jobs, feature_jobs, segment_jobs
 from spendcast.session import work_dir
@@ -76,3 +77,22 @@ def test_segments_are_a_local_optimum(spark, data_root):
     assert all(np.isclose(profiles[k].mean_total_sales, spend[cluster == k].mean()) for k in (1, 2))
     curve = {r.k: r.wss for r in segment_jobs.elbow_curve(spark, folder, most=3).collect()}
     assert np.isclose(curve[1], ((x - x.mean(0)) ** 2).sum()) and np.isclose(curve[2], far.min(1).sum()) and curve[3] < curve[2]
+
+
+def test_few_passes_bring_segments_to_rest(spark):
+    x = np.random.default_rng(3).normal(size=(20_000, 2))
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])).repartition(4).cache()
+
+    def means(centres):
+        own = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+        return np.array([x[own == i].mean(0) for i in range(len(centres))])
+
+    moves, centres = 0, x[:8]
+    while np.abs(means(centres) - centres).max() > 0:
+        moves, centres = moves + 1, means(centres)
+    spark.sparkContext.setJobGroup("segments", "centres that come to rest")
+    found = segments.settled(rows, [x[:1], x[:3], x[:8]], len(x), most=4000)
+    passes = len(spark.sparkContext.statusTracker().getJobIdsForGroup("segments"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert all(np.allclose(means(c), c, rtol=0, atol=1e-11) for c in found[1:]) and [len(c) for c in found] == [1, 3, 8]
+    assert moves > 50 and passes < moves / 3
